@@ -1,0 +1,20 @@
+"""Gap rules of the driving-time features."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# A gap of this many units or more is a break between drives, not driving.
+BREAK_THRESHOLD = 20
+
+
+def driving_gap(gap_seconds: Column, unit_seconds: int = 60,
+                threshold: float = BREAK_THRESHOLD) -> Column:
+    """Gap in ``unit_seconds`` units, or 0 when it reaches ``threshold`` units.
+
+    A gap of exactly the threshold is a break.  The gap is not capped: a break
+    contributes nothing.
+    """
+    gap = gap_seconds.cast("double") / F.lit(float(unit_seconds))
+    return F.when(gap >= F.lit(float(threshold)), F.lit(0.0)).otherwise(gap)
