@@ -92,13 +92,17 @@ def _best(weighted: DataFrame, grid: list[float]) -> tuple[float, int, float]:
     return float(row["lam"]), int(row["n"]), float(row["log_likelihood"])
 
 
-def transformed_labels(labels: DataFrame, lam: float) -> DataFrame:
-    """Add y_boxcox and y, the Box-Cox value min-max scaled over these rows."""
+def transformed_labels(labels: DataFrame, lam: float, out: str = "target") -> DataFrame:
+    """Add y_boxcox and ``out``, the Box-Cox value min-max scaled over these rows.
+
+    The scaled target is not called ``y``: column names resolve without case,
+    so it would clash with the raw label ``Y``.
+    """
     with_bc = labels.withColumn("y_boxcox", boxcox(F.col("y_floored"), F.lit(float(lam))))
-    return _min_max(with_bc, "y_boxcox", "y")
+    return _min_max(with_bc, "y_boxcox", out)
 
 
-def min_max_label(labels: DataFrame, column: str = "Y", out: str = "y") -> DataFrame:
+def min_max_label(labels: DataFrame, column: str = "Y", out: str = "target") -> DataFrame:
     """Min-max scale a raw label over these rows (no floor or transform)."""
     return _min_max(labels, column, out)
 

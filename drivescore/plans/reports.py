@@ -184,7 +184,7 @@ def transformed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     lab = labels.driver_labels(_train(spark, data_dir))
     lam, _, _ = labels.boxcox_lambda(lab)
     return labels.transformed_labels(lab, lam).select("TERMINALNO", "Y", "y_floored",
-                                                      "y_boxcox", "y")
+                                                      "y_boxcox", F.col("target").alias("y"))
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
