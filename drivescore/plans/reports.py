@@ -267,3 +267,25 @@ def approx_daily_active_drivers(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_trip_length_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_km_deciles(trajectory.trip_summary(_dedup(spark, data_dir)))
+
+
+# Raw CSV uploads ---------------------------------------------------------------
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    from drivescore.sources.uploads import read_upload_lines
+    return read_upload_lines(spark, FixTables.in_folder(data_dir).uploads)
+
+
+def ingest_upload_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    from drivescore.sources.uploads import parse_uploads
+    return parse_uploads(_lines(spark, data_dir), by_name=True)[0]
+
+
+def ingest_upload_csv_positional(spark: SparkSession, data_dir: str) -> DataFrame:
+    from drivescore.sources.uploads import parse_uploads
+    return parse_uploads(_lines(spark, data_dir), by_name=False)[0]
+
+
+def upload_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from drivescore.sources.uploads import upload_file_audit as audit
+    return audit(_lines(spark, data_dir))
