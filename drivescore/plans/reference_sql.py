@@ -132,7 +132,7 @@ CALL_STATE_COUNTS_SQL = _with(_FIXES) + """
 SELECT split, TERMINALNO, call0, call1,
        CASE WHEN call0 + call1 > 0 THEN call0 / (call0 + call1) END AS call_ratio_0,
        CASE WHEN call0 + call1 > 0 THEN call1 / (call0 + call1) END AS call_ratio_1
-FROM (SELECT split, TERMINALNO, count_if(CALLSTATE = 0) AS call0, count_if(CALLSTATE > 0) AS call1
+FROM (SELECT split, TERMINALNO, count(*) FILTER (WHERE CALLSTATE = 0) AS call0, count(*) FILTER (WHERE CALLSTATE > 0) AS call1
       FROM fx GROUP BY split, TERMINALNO)"""
 
 _PATH = """
@@ -226,14 +226,14 @@ TRIP_SUMMARY_SQL = _with(_FIXES, _DEDUP) + f"""
 )
 SELECT split, TERMINALNO, TRIP_ID, min(TIME) AS start_time, max(TIME) AS end_time,
        count(*) AS fixes, sum(coalesce({_HAVERSINE}, 0)) AS km, max(SPEED) AS max_speed,
-       count_if(CALLSTATE > 0) AS phone_fixes
+       count(*) FILTER (WHERE CALLSTATE > 0) AS phone_fixes
 FROM tstep GROUP BY split, TERMINALNO, TRIP_ID"""
 
 DRIVER_DAILY_SUMMARY_SQL = _with(_FIXES, _DEDUP, _GAPS) + f"""
 SELECT split, TERMINALNO, CAST(strftime({_LOCAL}, '%Y%m%d') AS INTEGER) AS date_key,
        count(*) AS fixes, count(DISTINCT TRIP_ID) AS trips,
        sum(CASE WHEN gap >= 1200 THEN 0 ELSE gap END) / 60.0 AS driving_minutes,
-       max(SPEED) AS max_speed, count_if(CALLSTATE > 0) AS phone_fixes
+       max(SPEED) AS max_speed, count(*) FILTER (WHERE CALLSTATE > 0) AS phone_fixes
 FROM gp GROUP BY ALL"""
 
 NIGHT_DRIVING_SHARE_SQL = _with(_FIXES, _DEDUP, _GAPS) + f"""
@@ -249,8 +249,8 @@ FROM (
 HOURLY_ACTIVITY_PROFILE_SQL = _with(_FIXES) + f"""
 SELECT split, CAST(hour({_LOCAL}) AS INTEGER) AS hour, count(*) AS fixes,
        count(DISTINCT TERMINALNO) AS drivers, avg(SPEED) AS mean_speed,
-       CASE WHEN count_if(CALLSTATE >= 0) > 0
-            THEN count_if(CALLSTATE > 0) / count_if(CALLSTATE >= 0) END AS phone_share
+       CASE WHEN count(*) FILTER (WHERE CALLSTATE >= 0) > 0
+            THEN count(*) FILTER (WHERE CALLSTATE > 0) / count(*) FILTER (WHERE CALLSTATE >= 0) END AS phone_share
 FROM fx GROUP BY ALL"""
 
 DRIVER_ACTIVITY_SPAN_SQL = _with(_FIXES) + f"""
@@ -262,8 +262,8 @@ FROM fx GROUP BY split, TERMINALNO"""
 PHONE_USE_WHILE_MOVING_SQL = _with(_FIXES, _DEDUP) + """
 SELECT split, TERMINALNO, moving_fixes, phone_moving,
        CASE WHEN moving_fixes > 0 THEN phone_moving / moving_fixes END AS phone_moving_share
-FROM (SELECT split, TERMINALNO, count_if(SPEED > 0) AS moving_fixes,
-             count_if(SPEED > 0 AND CALLSTATE > 0) AS phone_moving
+FROM (SELECT split, TERMINALNO, count(*) FILTER (WHERE SPEED > 0) AS moving_fixes,
+             count(*) FILTER (WHERE SPEED > 0 AND CALLSTATE > 0) AS phone_moving
       FROM dd GROUP BY split, TERMINALNO)"""
 
 GAP_HISTOGRAM_SQL = _with(_FIXES, _DEDUP) + """
@@ -296,16 +296,16 @@ FIX_QUALITY_REPORT_SQL = _with(_RAW) + f"""
 SELECT r.split, r.rows, r.drivers, r.rows - d.n AS exact_duplicates, r.rows - t.n AS repeated_times,
        l.late_rows, r.missing_height, r.missing_speed, r.missing_position
 FROM (SELECT split, count(*) AS rows, count(DISTINCT TERMINALNO) AS drivers,
-             count_if(HEIGHT IS NULL OR isnan(HEIGHT)) AS missing_height,
-             count_if(SPEED IS NULL OR isnan(SPEED)) AS missing_speed,
-             count_if(LONGITUDE IS NULL OR isnan(LONGITUDE) OR LATITUDE IS NULL OR isnan(LATITUDE))
+             count(*) FILTER (WHERE HEIGHT IS NULL OR isnan(HEIGHT)) AS missing_height,
+             count(*) FILTER (WHERE SPEED IS NULL OR isnan(SPEED)) AS missing_speed,
+             count(*) FILTER (WHERE LONGITUDE IS NULL OR isnan(LONGITUDE) OR LATITUDE IS NULL OR isnan(LATITUDE))
                AS missing_position
       FROM raw GROUP BY split) r
 JOIN (SELECT split, count(*) AS n FROM (SELECT DISTINCT split, {_FIX_COLS} FROM raw) GROUP BY split) d
   USING (split)
 JOIN (SELECT split, count(*) AS n FROM (SELECT DISTINCT split, TERMINALNO, TIME FROM raw) GROUP BY split) t
   USING (split)
-JOIN (SELECT split, count_if(is_late) AS late_rows FROM late GROUP BY split) l USING (split)"""
+JOIN (SELECT split, count(*) FILTER (WHERE is_late) AS late_rows FROM late GROUP BY split) l USING (split)"""
 
 OUT_OF_ORDER_FIXES_SQL = _with(_FIXES) + """
 SELECT split, TERMINALNO, count(*) AS late_rows, max(prior - TIME) AS max_lateness FROM (
@@ -336,7 +336,7 @@ def _profile(table: str, columns: list[str]) -> str:
     for c in columns:
         present = f"count({c})"
         if c in ("LONGITUDE", "LATITUDE", "DIRECTION", "HEIGHT", "SPEED", "Y"):
-            present = f"count_if({c} IS NOT NULL AND NOT isnan({c}))"
+            present = f"count(*) FILTER (WHERE {c} IS NOT NULL AND NOT isnan({c}))"
         parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
                      f"{present} AS present FROM {table}")
     return "\nUNION ALL\n".join(parts)
@@ -468,7 +468,7 @@ FROM (SELECT split, TERMINALNO, max(TRIP_ID) AS trip_max,
              max(LATITUDE) AS lat_max, min(LATITUDE) AS lat_min,
              max(HEIGHT) AS heg_max, min(HEIGHT) AS heg_min, avg(HEIGHT) AS heg_mean,
              max(SPEED) AS sp_max, avg(SPEED) AS sp_mean,
-             count_if(CALLSTATE = 0) AS call0, count_if(CALLSTATE > 0) AS call1
+             count(*) FILTER (WHERE CALLSTATE = 0) AS call0, count(*) FILTER (WHERE CALLSTATE > 0) AS call1
       FROM fx GROUP BY split, TERMINALNO)"""
 
 # Labels ------------------------------------------------------------------------
@@ -506,17 +506,20 @@ bc AS (
 tl AS (
   SELECT *, CASE WHEN max(y_boxcox) OVER () > min(y_boxcox) OVER ()
                  THEN (y_boxcox - min(y_boxcox) OVER ()) / (max(y_boxcox) OVER () - min(y_boxcox) OVER ())
-            END AS y
+            END AS target
   FROM bc
 )"""
 
-TRANSFORMED_LABELS_SQL = "WITH " + _LAMBDA.strip() + "," + _TRANSFORMED + "SELECT * FROM tl"
+# DuckDB resolves names case-insensitively, so the transformed label is
+# called target until the final projection, where Y and y would clash.
+TRANSFORMED_LABELS_SQL = "WITH " + _LAMBDA.strip() + "," + _TRANSFORMED + \
+    "SELECT TERMINALNO, Y, y_floored, y_boxcox, target AS y FROM tl"
 
 LABEL_SUMMARY_SQL = """
 WITH p AS (SELECT DISTINCT TERMINALNO, Y FROM fixes_train)
 SELECT count(*) AS label_rows, count(DISTINCT TERMINALNO) AS drivers,
        (SELECT count(*) FROM (SELECT TERMINALNO FROM p GROUP BY 1 HAVING count(*) > 1)) AS revised_drivers,
-       count_if(Y <= 0) AS non_positive, min(Y) AS y_min, max(Y) AS y_max, avg(Y) AS y_mean,
+       count(*) FILTER (WHERE Y <= 0) AS non_positive, min(Y) AS y_min, max(Y) AS y_max, avg(Y) AS y_mean,
        quantile_cont(Y, 0.5) AS y_50
 FROM p"""
 
@@ -524,8 +527,8 @@ FEATURE_LABEL_CORRELATION_SQL = _FINAL_CTES.rstrip() + ", " + _LAMBDA.strip() +
     _TRANSFORMED + ", fs AS (" + _scaled(_FINAL_COLUMNS, "fu") + """),
 tt AS (SELECT * FROM tl JOIN fs ON fs.split = 'train' AND fs.TERMINALNO = tl.TERMINALNO)
 """ + "\nUNION ALL\n".join(
-    f"SELECT '{c}' AS feature, count({c}) FILTER (WHERE y IS NOT NULL) AS pairs, "
-    f"CASE WHEN count({c}) FILTER (WHERE y IS NOT NULL) >= 2 THEN corr({c}, y) END AS correlation "
+    f"SELECT '{c}' AS feature, count({c}) FILTER (WHERE target IS NOT NULL) AS pairs, "
+    f"CASE WHEN count({c}) FILTER (WHERE target IS NOT NULL) >= 2 THEN corr({c}, target) END AS correlation "
     f"FROM tt" for c in _FINAL_COLUMNS)
 
 

@@ -110,11 +110,13 @@ def feature_label_correlation(rows: DataFrame, columns: list[str]) -> DataFrame:
     long = rows.select(stacked.alias("_f"), "target").select("_f.feature", "_f.x", "target") \
         .filter(F.col("x").isNotNull() & F.col("target").isNotNull())
     per = long.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("pairs"), F.corr("x", "target").alias("_r"),
+        F.count(F.lit(1)).alias("pairs"), F.covar_pop("x", "target").alias("_c"),
         F.stddev_pop("x").alias("_sx"), F.stddev_pop("target").alias("_sy"))
     names = long.sparkSession.createDataFrame([(c,) for c in columns], "feature string")
     out = names.join(per, "feature", "left").select(
         "feature", F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"),
-        F.when((F.col("pairs") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0), F.col("_r"))
+        # corr() raises on a constant side under ANSI mode, so divide explicitly.
+        F.when((F.col("pairs") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0),
+               F.try_divide(F.col("_c"), F.col("_sx") * F.col("_sy")))
         .alias("correlation"))
     return out

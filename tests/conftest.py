@@ -39,6 +39,20 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def undo_case_renames(df: pd.DataFrame) -> pd.DataFrame:
+    """Give back names DuckDB suffixed with _1 because they equal another ignoring case."""
+    names = list(df.columns)
+    lowered = [c.lower() for c in names]
+    out = []
+    for i, c in enumerate(names):
+        base = c[:-2]
+        if c.endswith("_1") and base.lower() in lowered[:i] and base not in names:
+            out.append(base)
+        else:
+            out.append(c)
+    return df.set_axis(out, axis=1)
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
