@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from drivescore.operators.sequence import global_rank
 from drivescore.schema import KEY
 
 
@@ -62,27 +63,59 @@ def _stat(stat: str, v: Column) -> Column:
         return F.min(v)
     if stat == "mean":
         return F.avg(v)
-    if stat == "median":
-        return F.percentile(v, F.lit(0.5))
     if stat == "std":
         return F.stddev_samp(v)
     raise ValueError(stat)
 
 
+def grouped_median(values: DataFrame, groups: list[str], value: str = "value",
+                   out: str = "median") -> DataFrame:
+    """Exact, linearly interpolated median of ``value`` per group; NULLs skipped.
+
+    No group's values are gathered in one task: rows are ranked globally by
+    (groups, value) over range partitions, so a large group spans many
+    partitions; each group's first rank and size come from a partially
+    combined aggregate, and the one or two middle rows are picked with a join
+    on (groups, rank), which hashes on the rank as well.
+    """
+    clean = values.select(*groups, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
+    ranked = global_rank(clean, [*groups, "_v"], rank_col="_r")
+    sizes = ranked.groupBy(*groups).agg(F.min("_r").alias("_start"),
+                                        F.count(F.lit(1)).alias("_n"))
+    lower = (F.col("_start") + F.floor((F.col("_n") - 1) / 2)).cast("long")
+    upper = (F.col("_start") + F.ceil((F.col("_n") - 1) / 2)).cast("long")
+    middle = sizes.select(*groups, F.explode(F.array_distinct(F.array(lower, upper)))
+                          .alias("_r"))
+    picked = ranked.join(middle, [*groups, "_r"])
+    return picked.groupBy(*groups).agg(F.avg("_v").alias(out))
+
+
 def distinct_value_stats(fixes: DataFrame, measures: tuple[Measure, ...] = FINAL_MEASURES,
                          keys: list[str] = KEY) -> DataFrame:
     """One row per driver with the statistics of each measure's distinct values.
 
-    The median is the exact linearly interpolated one (``percentile``), whose
-    buffer holds a driver's distinct values with counts; the other statistics
-    are algebraic and combine map-side.
+    Max, min, mean and standard deviation are algebraic and combine map-side
+    in one aggregate over all measures.  Medians are exact and come from
+    :func:`grouped_median` over (driver, measure), then join the aggregate on
+    the driver key.
     """
     values = distinct_values(fixes, measures, keys)
     aggs = []
     for m in measures:
         v = F.when(F.col("measure") == m.prefix, F.col("value"))
-        aggs += [_stat(s, v).cast("double").alias(m.prefix + _SUFFIX[s]) for s in m.stats]
-    return values.groupBy(*keys).agg(*aggs)
+        aggs += [_stat(s, v).cast("double").alias(m.prefix + _SUFFIX[s])
+                 for s in m.stats if s != "median"]
+    # Drivers with no rows for a measure still get one row from the aggregate.
+    stats = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), *aggs)
+    with_median = [m for m in measures if "median" in m.stats]
+    if with_median:
+        subset = values.filter(F.col("measure").isin([m.prefix for m in with_median]))
+        medians = grouped_median(subset, [*keys, "measure"]).groupBy(*keys).agg(*[
+            F.max(F.when(F.col("measure") == m.prefix, F.col("median"))).cast("double")
+            .alias(m.prefix + "_50") for m in with_median])
+        stats = stats.join(medians, keys, "left")
+    order = [m.prefix + _SUFFIX[s] for m in measures for s in m.stats]
+    return stats.select(*keys, *order)
 
 
 def row_weighted_stats(fixes: DataFrame, keys: list[str] = KEY) -> DataFrame:

@@ -25,6 +25,7 @@ from drivescore.operators.statistics import (call_state_aggs, distinct_value_sta
                                              row_weighted_aggs, with_call_ratios, with_spans)
 from drivescore.operators.trajectory import (counted_seconds, path_length,
                                              path_length_by_minute, per_trip, with_gaps)
+from drivescore.session import ensure_checkpoint_dir
 from drivescore.schema import (EXPLORE_FEATURES, FINAL_FEATURES, KEY, V2_FEATURES,
                                V3_FEATURES, V4_FEATURES)
 
@@ -88,8 +89,14 @@ def explore_features(fixes: DataFrame) -> DataFrame:
 
 
 def scaled(unscaled: DataFrame, columns: list[str]) -> tuple[DataFrame, MinMaxBounds]:
-    """Min-max scale ``columns`` over all drivers of both populations."""
-    return min_max_scale(unscaled, columns)
+    """Min-max scale ``columns`` over all drivers of both populations.
+
+    Fitting and transforming both read the per-driver table, so it is
+    checkpointed to the shared folder first: the fix tables are scanned once,
+    and the saved table has one row per driver.
+    """
+    ensure_checkpoint_dir(unscaled.sparkSession)
+    return min_max_scale(unscaled.checkpoint(eager=True), columns)
 
 
 def features_final(fixes: DataFrame) -> DataFrame:

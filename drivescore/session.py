@@ -22,6 +22,8 @@ def build_session(master: str | None = None, app_name: str = "drivescore",
         builder = builder.master(master)
     settings = {
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -45,9 +47,12 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
         path = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    if not path:
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
-            f"set {CHECKPOINT_CONF} to a folder on shared storage before running this job")
+            f"set {CHECKPOINT_CONF} (or SparkContext.setCheckpointDir) to a folder on "
+            "shared storage before running this job")
     return path.rstrip("/")
 
 

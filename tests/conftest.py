@@ -25,8 +25,11 @@ def spark():
     conf = {"spark.driver.memory": "6g"}
     session = build_session("local[8]", shuffle_partitions=8, **conf)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="drivescore-test-"))
+    # The folder for job state comes from spark.checkpoint.dir when the
+    # cluster names one; only an unconfigured local session gets its own.
+    if not (session.conf.get("spark.checkpoint.dir", None)
+            or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="drivescore-test-"))
     yield session
 
 
