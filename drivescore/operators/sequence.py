@@ -22,50 +22,56 @@ DEFAULT_BUCKET_SECONDS = 3600
 
 _BUCKET = "_bucket"
 _RN = "_rn"
-_LAST = "_is_last"
 
 
 def time_bucket(time_col: str = "TIME", seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
     return F.floor(F.col(time_col) / F.lit(seconds))
 
 
+def _order_key(order: Sequence[str]) -> Column:
+    return F.struct(*[F.col(c) for c in order])
+
+
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   values: Sequence[str], bucket: Column | None = None,
                   prefix: str = "prev_", has_prev: str = "has_prev") -> DataFrame:
     """Add ``prefix + v``: the value of ``v`` on the previous row of the series.
 
-    A series is the rows sharing ``keys``, ordered by ``order``.  ``bucket``
-    must not decrease along that order (the default is the hour of ``TIME``).
-    ``has_prev`` is false on each series' first row, where the previous values
-    are NULL.
+    A series is the rows sharing ``keys``, ordered by ``order``, which must be
+    unique within a series.  ``bucket`` must not decrease along that order
+    (the default is the hour of ``TIME``).  ``has_prev`` is false on each
+    series' first row, where the previous values are NULL.
+
+    The last row of each bucket comes from a ``max_by`` aggregate, which
+    combines map-side, so only one row per bucket and map task is shuffled
+    besides the window's own exchange.
     """
     keys, order, values = list(keys), list(order), list(values)
     bucket = time_bucket() if bucket is None else bucket
     part = keys + [_BUCKET]
+    src = df.withColumn(_BUCKET, bucket)
     w = Window.partitionBy(*part).orderBy(*order)
-    inner = df.withColumn(_BUCKET, bucket)
-    inner = inner.select(
+    inner = src.select(
         "*",
         F.row_number().over(w).alias(_RN),
-        F.lead(F.lit(1)).over(w).isNull().alias(_LAST),
         *[F.lag(v).over(w).alias(prefix + v) for v in values],
     )
-    # The last row of each non-empty bucket, then the previous bucket's last row.
+    last = src.groupBy(*part).agg(
+        F.max_by(F.struct(*[F.col(v) for v in values]), _order_key(order)).alias("_last"))
+    # The previous non-empty bucket's last row, over one row per bucket.
     wb = Window.partitionBy(*keys).orderBy(_BUCKET)
-    edges = (inner.filter(F.col(_LAST)).select(*part, *values)
-             .select(*part,
-                     F.lag(F.lit(1)).over(wb).isNotNull().alias("_edge_has"),
-                     *[F.lag(v).over(wb).alias("_edge_" + v) for v in values]))
+    edges = last.select(*part,
+                        F.lag(F.lit(1)).over(wb).isNotNull().alias("_edge_has"),
+                        *[F.lag(F.col("_last." + v)).over(wb).alias("_edge_" + v)
+                          for v in values])
     joined = inner.join(edges, part, "left")
     first = F.col(_RN) == 1
-    out = joined.select(
-        *[c for c in inner.columns if c not in (_BUCKET, _RN, _LAST) and not
-          (c.startswith(prefix) and c[len(prefix):] in values)],
+    return joined.select(
+        *[c for c in df.columns if not (c.startswith(prefix) and c[len(prefix):] in values)],
         *[F.when(first, F.col("_edge_" + v)).otherwise(F.col(prefix + v)).alias(prefix + v)
           for v in values],
         (~first | F.coalesce(F.col("_edge_has"), F.lit(False))).alias(has_prev),
     )
-    return out
 
 
 def with_carried_last(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -74,18 +80,17 @@ def with_carried_last(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     keys, order = list(keys), list(order)
     bucket = time_bucket() if bucket is None else bucket
     part = keys + [_BUCKET]
+    src = df.withColumn(_BUCKET, bucket)
     w = (Window.partitionBy(*part).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    wl = Window.partitionBy(*part).orderBy(*order)
-    inner = df.withColumn(_BUCKET, bucket).select(
-        "*",
-        F.last(value, ignorenulls=True).over(w).alias("_within"),
-        F.lead(F.lit(1)).over(wl).isNull().alias(_LAST),
-    )
+    inner = src.select("*", F.last(value, ignorenulls=True).over(w).alias("_within"))
+    # max_by skips rows whose ordering is NULL, so this is the bucket's last non-null value.
+    last = src.groupBy(*part).agg(
+        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), _order_key(order)))
+        .alias("_last"))
     wb = (Window.partitionBy(*keys).orderBy(_BUCKET)
           .rowsBetween(Window.unboundedPreceding, -1))
-    edges = (inner.filter(F.col(_LAST)).select(*part, "_within")
-             .select(*part, F.last("_within", ignorenulls=True).over(wb).alias("_carried")))
+    edges = last.select(*part, F.last("_last", ignorenulls=True).over(wb).alias("_carried"))
     joined = inner.join(edges, part, "left")
     return joined.select(
         *[c for c in df.columns],

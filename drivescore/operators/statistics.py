@@ -78,10 +78,13 @@ def grouped_median(values: DataFrame, groups: list[str], value: str = "value",
     combined aggregate, and the one or two middle rows are picked with a join
     on (groups, rank), which hashes on the rank as well.
     """
-    clean = values.select(*groups, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
-    ranked = global_rank(clean, [*groups, "_v"], rank_col="_r")
-    sizes = ranked.groupBy(*groups).agg(F.min("_r").alias("_start"),
-                                        F.count(F.lit(1)).alias("_n"))
+    # NULLs are ranked too (first in each group) rather than filtered out: a
+    # filter would be pushed below the caller's distinct and duplicate its scan.
+    cols = values.select(*groups, F.col(value).alias("_v"))
+    ranked = global_rank(cols, [*groups, F.col("_v").asc_nulls_first()], rank_col="_r")
+    sizes = ranked.groupBy(*groups).agg(
+        F.min(F.when(F.col("_v").isNotNull(), F.col("_r"))).alias("_start"),
+        F.count("_v").alias("_n")).filter(F.col("_n") > 0)
     lower = (F.col("_start") + F.floor((F.col("_n") - 1) / 2)).cast("long")
     upper = (F.col("_start") + F.ceil((F.col("_n") - 1) / 2)).cast("long")
     middle = sizes.select(*groups, F.explode(F.array_distinct(F.array(lower, upper)))
@@ -109,7 +112,10 @@ def distinct_value_stats(fixes: DataFrame, measures: tuple[Measure, ...] = FINAL
     stats = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), *aggs)
     with_median = [m for m in measures if "median" in m.stats]
     if with_median:
-        subset = values.filter(F.col("measure").isin([m.prefix for m in with_median]))
+        # Filtering would be pushed below the distinct and split its exchange
+        # in two, so the values are only filtered when some measure has no median.
+        subset = values if len(with_median) == len(measures) else \
+            values.filter(F.col("measure").isin([m.prefix for m in with_median]))
         medians = grouped_median(subset, [*keys, "measure"]).groupBy(*keys).agg(*[
             F.max(F.when(F.col("measure") == m.prefix, F.col("median"))).cast("double")
             .alias(m.prefix + "_50") for m in with_median])
