@@ -88,15 +88,20 @@ def explore_features(fixes: DataFrame) -> DataFrame:
     return out.select(*KEY, *EXPLORE_FEATURES)
 
 
-def scaled(unscaled: DataFrame, columns: list[str]) -> tuple[DataFrame, MinMaxBounds]:
-    """Min-max scale ``columns`` over all drivers of both populations.
+def saved(per_driver: DataFrame) -> DataFrame:
+    """The per-driver table checkpointed to the shared folder.
 
-    Fitting and transforming both read the per-driver table, so it is
-    checkpointed to the shared folder first: the fix tables are scanned once,
-    and the saved table has one row per driver.
+    Jobs that fit a parameter on it and then transform it would otherwise run
+    the whole plan over the fix tables twice; the saved table has one row per
+    driver.
     """
-    ensure_checkpoint_dir(unscaled.sparkSession)
-    return min_max_scale(unscaled.checkpoint(eager=True), columns)
+    ensure_checkpoint_dir(per_driver.sparkSession)
+    return per_driver.checkpoint(eager=True)
+
+
+def scaled(unscaled: DataFrame, columns: list[str]) -> tuple[DataFrame, MinMaxBounds]:
+    """Min-max scale ``columns`` over all drivers of both populations."""
+    return min_max_scale(saved(unscaled), columns)
 
 
 def features_final(fixes: DataFrame) -> DataFrame:

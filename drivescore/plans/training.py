@@ -47,6 +47,7 @@ def _assemble(scaled: DataFrame, label_rows: DataFrame, columns: list[str]) -> t
 
 def boxcox_training_set(fixes: DataFrame, unscaled: DataFrame, columns: list[str]) -> TrainingSet:
     """Scaled ``columns`` with floored, Box-Cox transformed, min-max scaled labels."""
+    unscaled = features.saved(unscaled)
     bounds = MinMaxBounds.fit(unscaled, columns)
     scaled = bounds.transform(unscaled)
     train = fixes.filter(F.col("split") == TRAIN)
@@ -73,7 +74,7 @@ def v3_training_set(fixes: DataFrame) -> TrainingSet:
 def v2_training_set(fixes: DataFrame) -> TrainingSet:
     """The second notebook: labels of de-duplicated rows, raw Y min-max scaled."""
     from drivescore.schema import V2_FEATURES
-    unscaled = features.v2_unscaled(fixes)
+    unscaled = features.saved(features.v2_unscaled(fixes))
     bounds = MinMaxBounds.fit(unscaled, V2_FEATURES)
     scaled = bounds.transform(unscaled)
     train = dedup_fixes(fixes.filter(F.col("split") == TRAIN))
