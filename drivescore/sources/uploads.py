@@ -116,7 +116,17 @@ def quarantine(classified: DataFrame) -> DataFrame:
 
 
 def read_upload_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("upload_file", "line_no", "line")
+    """Upload lines, spread over at least as many partitions as the cluster has cores.
+
+    Parsing costs far more per row than reading, and a table written as a
+    few large row groups scans as a few partitions, so lines are hashed on
+    (file, line) when the scan alone would leave cores idle.
+    """
+    lines = spark.read.parquet(path).select("upload_file", "line_no", "line")
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        lines = lines.repartition(cores, "upload_file", "line_no")
+    return lines
 
 
 def parse_uploads(lines: DataFrame, by_name: bool = True) -> tuple[DataFrame, DataFrame]:
