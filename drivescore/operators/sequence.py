@@ -155,3 +155,29 @@ def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str], out:
     edges = counts.select(*part, F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_before"))
     joined = inner.join(edges, part, "left")
     return joined.select(*df.columns, (F.col("_before") + F.col("_rn")).cast("long").alias(out))
+
+
+def rank_by_hash(df: DataFrame, groups: Sequence[str], key: str, ties: Sequence[str], out: str,
+                 bits: int = 10) -> DataFrame:
+    """Add ``out``: each row's 0-based place in its group, in the order of a hash.
+
+    ``key`` names a LONG that is spread over its whole range, such as
+    ``xxhash64``.  Its top ``bits`` split every group into buckets of fixed
+    edges, so a group of any size is ranked by many tasks: rows are numbered
+    inside their bucket, and the counts of the buckets before it are added.
+    NULL is a group like any other.  Rows equal in ``key`` and ``ties`` take
+    an arbitrary order.
+    """
+    groups = list(groups)
+    part = [*groups, _BUCKET]
+    src = df.withColumn(_BUCKET, F.shiftright(key, 64 - bits))
+    before = (Window.partitionBy(*groups).orderBy(_BUCKET)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = (src.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
+               .select(*[F.col(c).alias(f"_of_{c}") for c in part],
+                       F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
+    placed = src.withColumn(_RN, F.row_number().over(
+        Window.partitionBy(*part).orderBy(key, *ties)))
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in part]
+    return placed.join(offsets, same).select(
+        *df.columns, (F.col("_before") + F.col(_RN) - 1).alias(out))
