@@ -25,12 +25,14 @@ def local_time(epoch_seconds: str | Column, tz: str = DEFAULT_TZ) -> Column:
 
 def time_key(epoch_seconds: str | Column, tz: str = DEFAULT_TZ) -> Column:
     """Local minute as the integer yyyyMMddHHmm."""
-    return F.date_format(local_time(epoch_seconds, tz), "yyyyMMddHHmm").cast("bigint")
+    t = local_time(epoch_seconds, tz)
+    return date_key(epoch_seconds, tz).cast("bigint") * 10_000 + F.hour(t) * 100 + F.minute(t)
 
 
 def date_key(epoch_seconds: str | Column, tz: str = DEFAULT_TZ) -> Column:
     """Local date as the integer yyyyMMdd."""
-    return F.date_format(local_time(epoch_seconds, tz), "yyyyMMdd").cast("int")
+    t = local_time(epoch_seconds, tz)
+    return F.year(t) * 10_000 + F.month(t) * 100 + F.day(t)
 
 
 def hour_of_day(epoch_seconds: str | Column, tz: str = DEFAULT_TZ) -> Column:

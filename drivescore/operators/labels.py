@@ -9,12 +9,11 @@ point of each level reaches the Spark driver.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drivescore.operators.sequence import global_rank
+from drivescore.operators.sequence import rank_by_hash
+from drivescore.operators.statistics import grouped_median
 
 # Labels at or below zero are raised to this floor before the log transform.
 LABEL_FLOOR = 1e-5
@@ -75,6 +74,8 @@ def boxcox_lambda(y_floored: DataFrame, column: str = "y_floored", lo: float = -
                 grid = [grid[-1] + i * step for i in range(51)]
             else:
                 break
+        else:
+            raise ValueError(f"the Box-Cox likelihood still grows at lambda {best[0]}")
         for fine in (0.001, 0.00001):
             centre = best[0]
             half = int(round(step / fine))
@@ -124,21 +125,18 @@ def with_holdout(rows: DataFrame, keys: list[str], fraction: float = HOLDOUT_FRA
     The shuffle order is xxhash64(seed, keys) with the keys breaking ties, so
     the flags depend only on the rows and the seed, never on the partitioning.
     """
-    order = [F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])] + [F.col(k) for k in keys]
-    ranked = global_rank(rows, order, rank_col="_shuffle_rank")
+    shuffled = rows.withColumn("_order", F.xxhash64(F.lit(seed), *keys))
+    ranked = rank_by_hash(shuffled, [], "_order", keys, "_place")
     n = rows.agg(F.count(F.lit(1))).scalar()
-    cut = F.ceil(F.lit(fraction) * n)
-    return ranked.withColumn(out, F.col("_shuffle_rank") <= cut).drop("_shuffle_rank")
+    return (ranked.withColumn(out, F.col("_place") < F.ceil(F.lit(fraction) * n))
+            .drop("_place", "_order"))
 
 
 def exact_median(values: DataFrame, column: str) -> DataFrame:
-    """One row: the linearly interpolated median of ``column`` by global rank."""
-    clean = values.select(F.col(column).alias("_v")).filter(F.col("_v").isNotNull())
-    ranked = global_rank(clean, [F.col("_v")], rank_col="_r")
-    n = clean.count()
-    lo, hi = (n - 1) // 2 + 1, -(-(n - 1) // 2) + 1
-    mid = ranked.filter((F.col("_r") == lo) | (F.col("_r") == hi))
-    return mid.agg(F.avg("_v").alias("median"))
+    """One row: the linearly interpolated median of ``column``."""
+    counts = (values.select(F.col(column).cast("double").alias("value")).dropna()
+              .withColumn("all", F.lit(True)))
+    return grouped_median(counts, ["all"]).select("median")
 
 
 def label_summary(train: DataFrame) -> DataFrame:
@@ -158,6 +156,3 @@ def label_summary(train: DataFrame) -> DataFrame:
                         "non_positive", "y_min", "y_max", "y_mean",
                         F.lit(med).cast("double").alias("y_50"))
 
-
-def ceil_fraction(n: int, fraction: float = HOLDOUT_FRACTION) -> int:
-    return int(math.ceil(fraction * n))

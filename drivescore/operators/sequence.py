@@ -98,33 +98,6 @@ def with_carried_last(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     )
 
 
-def global_rank(df: DataFrame, order: Sequence[Column | str], rank_col: str = "rank",
-                partitions: int | None = None) -> DataFrame:
-    """Add ``rank_col``: 1-based position of each row in ``order`` over the whole table.
-
-    Rows are range-partitioned on the order, so no task sees more than its
-    range; per-partition row counts (one small row per partition) give each
-    partition's offset.  Ties take an arbitrary but consistent order, so
-    callers pass a unique order when the ranks must be reproducible.
-    """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = ranged.withColumn(
-        "_pos", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    # One row per partition: a bound fixed by the partition count.
-    out = ranged.join(F.broadcast(offsets), "_pid")
-    return out.select(*df.columns, (F.col("_offset") + F.col("_pos") + 1).alias(rank_col))
-
-
 def with_prior_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
                    out: str, bucket: Column) -> DataFrame:
     """Add ``out``: the largest ``value`` among the series' earlier rows (NULL on the first)."""

@@ -6,10 +6,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from drivescore.operators.sequence import global_rank
 from drivescore.schema import KEY
 
+# Width of the value buckets that split a large group's values between tasks.
+BUCKETS_PER_UNIT = 16
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -72,24 +75,26 @@ def grouped_median(values: DataFrame, groups: list[str], value: str = "value",
                    out: str = "median") -> DataFrame:
     """Exact, linearly interpolated median of ``value`` per group; NULLs skipped.
 
-    No group's values are gathered in one task: rows are ranked globally by
-    (groups, value) over range partitions, so a large group spans many
-    partitions; each group's first rank and size come from a partially
-    combined aggregate, and the one or two middle rows are picked with a join
-    on (groups, rank), which hashes on the rank as well.
+    No group's values are gathered in one task: they are numbered inside
+    buckets of fixed width, and the counts of a group's earlier buckets, one
+    row per bucket, tell which of its buckets hold the middle.
     """
-    # NULLs are ranked too (first in each group) rather than filtered out: a
-    # filter would be pushed below the caller's distinct and duplicate its scan.
-    cols = values.select(*groups, F.col(value).alias("_v"))
-    ranked = global_rank(cols, [*groups, F.col("_v").asc_nulls_first()], rank_col="_r")
-    sizes = ranked.groupBy(*groups).agg(
-        F.min(F.when(F.col("_v").isNotNull(), F.col("_r"))).alias("_start"),
-        F.count("_v").alias("_n")).filter(F.col("_n") > 0)
-    lower = (F.col("_start") + F.floor((F.col("_n") - 1) / 2)).cast("long")
-    upper = (F.col("_start") + F.ceil((F.col("_n") - 1) / 2)).cast("long")
-    middle = sizes.select(*groups, F.explode(F.array_distinct(F.array(lower, upper)))
-                          .alias("_r"))
-    picked = ranked.join(middle, [*groups, "_r"])
+    # NULLs are kept rather than filtered out: a filter would be pushed below
+    # the caller's distinct and duplicate its scan.
+    src = values.select(*groups, F.col(value).alias("_v"),
+                        F.floor(F.col(value) * BUCKETS_PER_UNIT).alias("_bucket"))
+    part = [*groups, "_bucket"]
+    ranked = src.withColumn("_r", F.row_number().over(Window.partitionBy(*part).orderBy("_v")))
+    group = Window.partitionBy(*groups)
+    before = group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    counts = (src.groupBy(*part).agg(F.count("_v").alias("_in"))
+              .select(*part, "_in", F.sum("_in").over(group).alias("_n"),
+                      F.coalesce(F.sum("_in").over(before), F.lit(0)).alias("_before")))
+    lower = F.floor((F.col("_n") - 1) / 2) + 1 - F.col("_before")
+    upper = F.ceil((F.col("_n") - 1) / 2) + 1 - F.col("_before")
+    middle = counts.select(*part, lower.alias("_low"), upper.alias("_high")).filter(
+        (F.col("_in") > 0) & (upper >= 1) & (lower <= F.col("_in")))
+    picked = ranked.join(middle, part).filter(F.col("_r").isin(F.col("_low"), F.col("_high")))
     return picked.groupBy(*groups).agg(F.avg("_v").alias(out))
 
 

@@ -123,11 +123,3 @@ def features_v2(fixes: DataFrame) -> DataFrame:
 def final_bounds(fixes: DataFrame) -> MinMaxBounds:
     return MinMaxBounds.fit(final_unscaled(fixes), FINAL_FEATURES)
 
-
-PROFILES = {
-    "final": (FINAL_FEATURES, features_final),
-    "v4": (V4_FEATURES, features_v4),
-    "v3": (V3_FEATURES, features_v3),
-    "v2": (V2_FEATURES, features_v2),
-    "explore": (EXPLORE_FEATURES, explore_features),
-}

@@ -14,6 +14,7 @@ from drivescore.operators import activity, approx, cleaning, labels, quality, st
 from drivescore.operators import trajectory
 from drivescore.plans import features
 from drivescore.schema import FINAL_FEATURES, FIX_COLUMNS, KEY, TEST, TRAIN
+from drivescore.session import case_sensitive, output_dir, replaced
 from drivescore.sources.fixes import FixTables, read_fix_table, read_fixes
 
 
@@ -53,7 +54,10 @@ def offset_test_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.quarantined_fixes(_fixes(spark, data_dir))
+    """Write usable fixes and the others to tables of their own; returns the others with a reason."""
+    out_dir, fixes = output_dir(spark, "validate_fixes", data_dir), _fixes(spark, data_dir)
+    cleaning.clean_fixes(fixes).write.mode("overwrite").parquet(f"{out_dir}/clean")
+    return replaced(cleaning.quarantined_fixes(fixes), f"{out_dir}/quarantine")
 
 
 def shared_driver_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +154,12 @@ def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # Feature profiles -------------------------------------------------------------
 
 def features_final(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.features_final(_fixes(spark, data_dir))
+    """Write the scaled final features, and beside them the bounds they were scaled by."""
+    out_dir = output_dir(spark, "features_final", data_dir)
+    scaled, bounds = features.scaled(features.final_unscaled(_fixes(spark, data_dir)),
+                                     FINAL_FEATURES)
+    bounds.to_frame(spark).write.mode("overwrite").parquet(f"{out_dir}/bounds")
+    return replaced(scaled, f"{out_dir}/features")
 
 
 def features_v4(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,6 +190,8 @@ def boxcox_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transformed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each label with its target; ``Y`` and ``y`` differ by case alone."""
+    spark = case_sensitive(spark)
     lab = labels.driver_labels(_train(spark, data_dir))
     lam, _, _ = labels.boxcox_lambda(lab)
     return labels.transformed_labels(lab, lam).select("TERMINALNO", "Y", "y_floored",
@@ -276,14 +287,21 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_upload_lines(spark, FixTables.in_folder(data_dir).uploads)
 
 
-def ingest_upload_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def _ingest(spark: SparkSession, data_dir: str, job: str, by_name: bool) -> DataFrame:
+    """Write the good lines as typed fixes and the bad ones with a reason; returns the fixes."""
     from drivescore.sources.uploads import parse_uploads
-    return parse_uploads(_lines(spark, data_dir), by_name=True)[0]
+    good, bad = parse_uploads(_lines(spark, data_dir), by_name)
+    out_dir = output_dir(spark, job, data_dir)
+    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return replaced(good, f"{out_dir}/fixes")
+
+
+def ingest_upload_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, "ingest_upload_csv", by_name=True)
 
 
 def ingest_upload_csv_positional(spark: SparkSession, data_dir: str) -> DataFrame:
-    from drivescore.sources.uploads import parse_uploads
-    return parse_uploads(_lines(spark, data_dir), by_name=False)[0]
+    return _ingest(spark, data_dir, "ingest_upload_csv_positional", by_name=False)
 
 
 def upload_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,3 +72,24 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared folder, with its lineage cut."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder of a job's written results for one data folder; a rerun writes there again."""
+    return f"{shared_dir(spark)}/drivescore/{job}/{hashlib.md5(data_dir.encode()).hexdigest()}"
+
+
+def replaced(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` in place of what an earlier run left there, and read back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session of the same application and settings in which ``Y`` and ``y`` are two columns."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session

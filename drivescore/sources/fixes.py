@@ -16,9 +16,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from drivescore.schema import (DOUBLE_COLUMNS, FIX_COLUMNS, LABELLED_SCHEMA, TEST,
                                TRAIN, UNLABELLED_SCHEMA, UPLOAD_SEQ)
@@ -26,9 +26,6 @@ from drivescore.schema import (DOUBLE_COLUMNS, FIX_COLUMNS, LABELLED_SCHEMA, TES
 # Row positions take the low 40 bits of upload_seq; the file number the rest.
 ROW_BITS = 40
 
-# A file list longer than this is joined by shuffle instead of broadcast.
-MAX_BROADCAST_FILES = 200_000
-
 
 @dataclass(frozen=True)
 class FixTables:
@@ -55,20 +52,16 @@ def nan_to_null(c: str) -> Column:
 
 
 def _with_upload_seq(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Add the upload order: the file's number in path order, then the row's place in the file."""
     files = sorted(df.inputFiles())
-    row = F.col("_metadata.row_index")
-    path = F.col("_metadata.file_path")
-    if len(files) <= 1:
-        return df.withColumn(UPLOAD_SEQ, row)
-    # Number files in path order.  The listing is already on the driver, so its
-    # size is known before anything is broadcast.
-    numbered = (df.select(path.alias("_file")).distinct()
-                .withColumn("_file_no", F.row_number().over(Window.orderBy("_file")) - 1))
-    if len(files) <= MAX_BROADCAST_FILES:
-        numbered = F.broadcast(numbered)
-    return (df.withColumn("_file", path).withColumn("_row", row)
-            .join(numbered, "_file")
-            .withColumn(UPLOAD_SEQ, F.shiftleft(F.col("_file_no"), ROW_BITS) + F.col("_row"))
+    # Arrow data keeps its size known, so that the planner can choose the join by it.
+    numbered = spark.createDataFrame(pa.table({
+        "_file": pa.array(files, pa.string()), "_file_no": pa.array(range(len(files)), pa.int64())}))
+    known = F.coalesce("_file_no", F.raise_error(F.concat(F.lit("file not listed: "), "_file")))
+    return (df.withColumn("_file", F.input_file_name())
+            .withColumn("_row", F.col("_metadata.row_index"))
+            .join(numbered, "_file", "left")
+            .withColumn(UPLOAD_SEQ, F.shiftleft(known.cast("long"), ROW_BITS) + F.col("_row"))
             .drop("_file", "_file_no", "_row"))
 
 
@@ -102,10 +95,3 @@ def read_fixes(spark: SparkSession, tables: FixTables, nan_as_null: bool = True)
     test = read_fix_table(spark, tables.test, TEST, nan_as_null=nan_as_null)
     return train.unionByName(test)
 
-
-def read_train(spark: SparkSession, tables: FixTables) -> DataFrame:
-    return read_fix_table(spark, tables.train, TRAIN)
-
-
-def read_test(spark: SparkSession, tables: FixTables) -> DataFrame:
-    return read_fix_table(spark, tables.test, TEST)

@@ -3,11 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from drivescore.operators.labels import boxcox_lambda, with_holdout
-from drivescore.plans import model
-from drivescore.sources.settings import BoostPreset
+from drivescore.operators import boosting
+from drivescore.plans import scoring
+from tests.conftest import data_dir
 
 
 def _loglik(y: np.ndarray, lam: float) -> float:
@@ -43,26 +45,87 @@ def test_holdout_flags_exact_share_independent_of_partitions(spark):
     assert ids_a == ids_b
 
 
-def test_best_round_takes_earliest_minimum():
-    assert model.best_round([3.0, 2.0, 2.0, 5.0]) == 2
-    assert model.best_round([1.0]) == 1
+def test_holdout_of_a_large_table_has_the_exact_share(spark):
+    rows = spark.range(400_000).selectExpr("id TERMINALNO", "1.5D Y", "'x' a", "'y' b")
+    flagged = with_holdout(rows, ["TERMINALNO", "Y"])
+    assert flagged.filter("holdout").count() == 80_000 and flagged.count() == 400_000
 
 
-def test_early_stopping_stops_after_patience(spark):
+def _made_up_rows(n: int = 600) -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng(5)
-    x = rng.uniform(0, 1, 300)
-    y = np.sin(6 * x) + rng.normal(0, 0.3, 300)
-    df = spark.createDataFrame([(float(a), float(b), i % 5 == 0) for i, (a, b) in enumerate(zip(x, y))],
-                               "f double, target double, holdout boolean")
-    rows = model.assemble(df, ["f"])
-    preset = BoostPreset(0, "test", num_leaves=4, max_depth=-1, learning_rate=0.3,
-                         max_trees=40, patience=3, random_state=1)
-    fitted = model.fit_early_stopping(rows.filter("not holdout"), rows.filter("holdout"), preset,
-                                      min_instances=5)
-    curve = fitted.curve
-    assert all(math.isfinite(v) for v in curve)
-    assert fitted.best_round == model.best_round(curve)
-    assert len(curve) == fitted.best_round + 3 or len(curve) == 40
-    assert fitted.model.getNumTrees == fitted.best_round
-    table = model.loss_curve(fitted)
-    assert sum(1 for _, _, best in table if best) == 1
+    x = rng.uniform(0, 1, (n, 3))
+    x[rng.uniform(size=x.shape) < 0.05] = np.nan
+    return x, np.sin(6 * np.nan_to_num(x[:, 0], nan=2)) + rng.normal(0, 0.3, n)
+
+
+def test_boosting_stops_after_patience_and_keeps_the_best_round():
+    x, y = _made_up_rows()
+    args = (x[:400], y[:400], x[400:], y[400:], 4, -1, 0.1, 500, 7)
+    trees, curve = boosting.fit(*args)
+    best = int(np.argmin(curve))
+    assert len(curve) == best + 1 + 7 and len(trees.roots) == best + 1
+    assert curve[best] < np.mean((y[400:] - y[:400].mean()) ** 2)
+    assert np.mean((trees.predict(x[400:]) - y[400:]) ** 2) == pytest.approx(curve[best])
+    again, _ = boosting.fit(*args)
+    assert (again.predict(x) == trees.predict(x)).all()
+
+
+def test_trees_keep_their_leaf_and_depth_limits():
+    x, y = _made_up_rows()
+    for leaves, depth in ((3, -1), (31, 2), (31, 16)):
+        trees, _ = boosting.fit(x, y, x[:0], y[:0], leaves, depth, 0.1, 5, None)
+        per_tree = np.diff([*trees.roots, len(trees.left)])
+        assert len(trees.roots) == 5 and per_tree.max() == 2 * min(leaves, 2 ** abs(depth)
+                                                                  if depth > 0 else leaves) - 1
+        assert depth < 0 or trees.depth <= depth
+
+
+MODEL_JOBS = ["fit_with_early_stopping", "actual_vs_predicted", "feature_importance",
+              "score_drivers", "score_drivers_v2", "score_drivers_v3", "explore_fit",
+              "grid_search_cv", "tune_grid_refit", "driver_risk_profile", "training_table"]
+
+
+@pytest.fixture(scope="module")
+def results(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("models")
+    out = {}
+    for name in MODEL_JOBS:
+        frame = getattr(scoring, name)(spark, data_dir("sf0.01"))
+        # Written and read by file, as two columns may differ in case alone.
+        frame.write.parquet(str(folder / name))
+        out[name] = pq.read_table(folder / name).to_pandas()
+    return out
+
+
+def test_models_beat_the_mean_on_held_out_rows(results):
+    for name, target in (("actual_vs_predicted", "y"), ("explore_fit", "Y")):
+        rows = results[name]
+        held, fitted = rows[rows["holdout"]], rows[~rows["holdout"]]
+        assert held.shape[0] == math.ceil(0.2 * len(rows)) and np.isfinite(rows["pred"]).all()
+        assert ((held["pred"] - held[target]) ** 2).mean() < \
+            ((fitted[target].mean() - held[target]) ** 2).mean()
+
+
+def test_reports_of_the_final_model(results):
+    rounds = results["fit_with_early_stopping"].sort_values("round")
+    best = rounds.loc[rounds["best"], "round"].item()
+    assert rounds["valid_l2"].idxmin() == rounds["best"].idxmax()
+    assert rounds["round"].max() == best + 200
+    shares = results["feature_importance"]
+    assert len(shares) == 22 and shares["gain_share"].sum() == pytest.approx(1)
+
+
+def test_every_unlabelled_driver_has_a_score(results):
+    ids = set(pq.read_table(f"{data_dir('sf0.01')}/fixes_test.parquet")["TERMINALNO"].to_pylist())
+    for name in ("score_drivers", "score_drivers_v2", "score_drivers_v3", "tune_grid_refit",
+                 "driver_risk_profile"):
+        assert set(results[name]["Id"]) == ids and len(results[name]) == len(ids)
+        assert np.isfinite(results[name]["Pred"]).all()
+    same = results["score_drivers"].merge(results["driver_risk_profile"], on="Id")
+    assert (same["Pred_x"] == same["Pred_y"]).all()
+    assert sorted(results["grid_search_cv"]["rank"]) == list(range(1, 17))
+
+
+def test_training_table_has_label_and_target(results):
+    assert {"Y", "y"} <= set(results["training_table"].columns)
+    assert results["training_table"]["y"].between(0, 1).all()

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from drivescore.operators.sequence import (global_rank, time_bucket, with_carried_last,
+from drivescore.operators.sequence import (rank_by_hash, time_bucket, with_carried_last,
                                            with_previous)
 from drivescore.operators.statistics import grouped_median
 
@@ -49,13 +49,15 @@ def test_with_carried_last_equals_forward_fill(spark):
                        equal_nan=True)
 
 
-def test_global_rank_is_position_in_order(spark):
-    rng = np.random.default_rng(7)
-    vals = rng.integers(0, 50, 3000)
-    df = spark.createDataFrame(pd.DataFrame({"k": vals, "u": np.arange(3000)}))
-    got = global_rank(df, ["k", "u"], partitions=5).toPandas()
-    expected = got.sort_values(["k", "u"]).reset_index(drop=True)
-    assert list(expected["rank"]) == list(range(1, 3001))
+def test_rank_by_hash_is_position_in_each_group(spark):
+    from pyspark.sql import functions as F
+    # More rows than Spark samples for ranges, and columns besides those of the order.
+    df = spark.range(400_000).select("id", (F.col("id") % 3).alias("g"), F.xxhash64("id").alias("h"),
+                                     F.lit("x").alias("other"))
+    got = rank_by_hash(df, ["g"], "h", ["id"], "place").toPandas()
+    ordered = got.sort_values(["g", "h", "id"])
+    assert (ordered["place"] == ordered.groupby("g").cumcount()).all()
+    assert len(got) == 400_000
 
 
 @pytest.mark.parametrize("partitions", [1, 8])
