@@ -62,25 +62,31 @@ def _anchors(texts: pd.Series) -> pd.Series:
 
 
 def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The words that the windows of each recurring anchor cover."""
+    """The words that the windows of each recurring anchor cover.
+
+    Of equal texts in a batch, the first place alone is given, so a passage in
+    very many documents leaves few rows.
+    """
     for batch in batches:
-        out = []
+        places: dict[tuple[int, str], tuple[int, int, int]] = {}
         for doc, row, text, shared in batch.itertuples(index=False):
             tokens = words(text)
             place, hashes = window_anchors(tokens)
             runs = _runs(place)
             for i in np.flatnonzero(np.isin(hashes[runs[:-1]], shared)):
                 start, end = int(runs[i]), int(runs[i + 1])
-                out.append((hashes[start], " ".join(tokens[start:end + WINDOW - 1]),
-                            doc, row, start))
-        yield pd.DataFrame(out, columns=["anchor", "text", "doc", "row", "start"])
+                key = hashes[start], " ".join(tokens[start:end + WINDOW - 1])
+                places[key] = min(places.get(key, (doc, row, start)), (doc, row, start))
+        yield pd.DataFrame([(*key, *place) for key, place in places.items()],
+                           columns=["anchor", "text", "doc", "row", "start"])
 
 
 def first_windows(texts: list[str], firsts: list[tuple[int, int, int]]) -> list[int]:
     """For each text, flags of the windows that occur nowhere before its first place.
 
-    ``firsts`` has that place for each text: document, row, start.  Each distinct
-    word becomes one character, so that the automaton steps from word to word.
+    ``firsts`` has that place for each text: document, row, start.  Equal texts
+    may come with several places.  Each distinct word becomes one character, so
+    that the automaton steps from word to word.
     """
     letters: dict[str, str] = {}
     lines = []
@@ -116,7 +122,8 @@ def _first_places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     def confirmed(rows: pd.DataFrame) -> pd.DataFrame:
         places = list(zip(rows["doc"], rows["row"], rows["start"], strict=True))
         flags = np.array(first_windows(list(rows["text"]), places), np.int64)
-        return pd.DataFrame({"row": rows["row"], "first": rows["start"] * (1 << 16) + flags})
+        out = pd.DataFrame({"row": rows["row"], "first": rows["start"] * (1 << 16) + flags})
+        return out[flags > 0]
 
     held = pd.DataFrame()
     for batch in batches:
@@ -173,9 +180,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     read = rows.join(shared, "row", "left")
     texts = (read.filter(F.col("shared").isNotNull())
              .select(F.coalesce("doc_id", F.lit(_LAST_ID)).alias("doc"), "row", "text", "shared")
-             .mapInPandas(_surroundings, "anchor long, text string, doc long, row long, start long")
-             .groupBy("anchor", "text").agg(F.min(F.struct("doc", "row", "start")).alias("first"))
-             .select("anchor", "text", "first.*"))
+             .mapInPandas(_surroundings, "anchor long, text string, doc long, row long, start long"))
     firsts = (texts.repartition("anchor").sortWithinPartitions("anchor")
               .mapInPandas(_first_places, "row long, first long")
               .groupBy("row").agg(F.collect_list("first").alias("firsts")))
