@@ -120,6 +120,8 @@ def _first_places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Run ``first_windows`` over whole anchors; the rows come sorted by anchor."""
 
     def confirmed(rows: pd.DataFrame) -> pd.DataFrame:
+        # The same text may come from several batches; its first place stands for all.
+        rows = rows.sort_values(["doc", "row", "start"]).drop_duplicates("text")
         places = list(zip(rows["doc"], rows["row"], rows["start"], strict=True))
         flags = np.array(first_windows(list(rows["text"]), places), np.int64)
         out = pd.DataFrame({"row": rows["row"], "first": rows["start"] * (1 << 16) + flags})
