@@ -100,9 +100,9 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, with a fifth held out from training."""
     docs = documents(spark, data_dir)
-    labels = (spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality").dropna()
+    labels = (spark.read.parquet(f"{data_dir}/labels.parquet")
               .filter(fold("doc_id", QUALITY_FOLDS) != QUALITY_HELD_OUT))
-    model = quality.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = quality.train(docs, labels)
     held_out = F.coalesce(fold("doc_id", QUALITY_FOLDS) == QUALITY_HELD_OUT, F.lit(False))
     scored = docs.select("doc_id", held_out.alias("held_out"),
                          quality.quality_of(model, "text").alias("score"))

@@ -144,17 +144,20 @@ def fit(features: np.ndarray, size: np.ndarray, starts: np.ndarray, good: np.nda
     return LineModel(model.weights, model.links, float(slope), float(offset))
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "quality",
-          documents: int = TRAINING_DOCUMENTS) -> LineModel:
-    """Fit the model on rows with a text and a label, 1 for good and 0 for bad.
+def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
+          label: str = "quality", documents: int = TRAINING_DOCUMENTS) -> LineModel:
+    """Fit the model on documents with a text and a label, 1 for good and 0 for bad.
 
-    About ``documents`` rows at most are read, chosen by a hash of the text;
-    the driver holds the features of their lines.  Without rows a
+    About ``documents`` labels at most are used, chosen by a hash of the id.
+    They are few enough to go to every task, so the texts stay in place; the
+    driver holds the features of their lines.  Without a labelled text a
     ``ValueError`` says so.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).alias("label")).dropna()
-    share = min(1.0, documents / max(1, rows.count()))
-    chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    known = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).alias("label")).dropna()
+    share = min(1.0, documents / max(1, known.count()))
+    chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).dropna()
+            .join(F.broadcast(chosen), "doc_id").select("text", "label"))
 
     def looks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -162,10 +165,10 @@ def train(labelled: DataFrame, text: str = "text", label: str = "quality",
             yield pd.DataFrame({"label": batch["label"], "size": [s for _, s in found],
                                 "features": [f.ravel() for f, _ in found]})
 
-    sample = chosen.mapInPandas(looks, "label int, size array<double>, features array<double>")
+    sample = rows.mapInPandas(looks, "label int, size array<double>, features array<double>")
     got = sample.orderBy("label", "size", "features").toPandas()
     if not len(got):
-        raise ValueError("no row has both a text and a label")
+        raise ValueError("no document has both a text and a label")
     starts = np.concatenate([[0], np.cumsum([len(s) for s in got["size"]])])
     features = np.concatenate(list(got["features"])).reshape(starts[-1], -1)
     return fit(features, np.concatenate(list(got["size"])), starts, got["label"].to_numpy())

@@ -280,8 +280,9 @@ def test_quality_follows_junk_lines(spark):
                  for _ in range(6)]
         return "\n".join(lines if good else lines[:2] + ["### $$ | || %% " * 8] * 4)
 
-    rows = [(text(i % 3 > 0), int(i % 3 > 0)) for i in range(300)]
-    model = quality.train(spark.createDataFrame(rows, "text string, quality int"))
+    rows = [(i, text(i % 3 > 0), int(i % 3 > 0)) for i in range(300)] + [(None, "x", 1), (301, None, 0)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.train(frame.drop("quality"), frame.drop("text"))
     new = [text(True), text(False), "", None]
     got = [r[0] for r in spark.createDataFrame([(t,) for t in new], "text string")
            .select(quality.quality_of(model, "text")).collect()]
