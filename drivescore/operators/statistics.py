@@ -79,12 +79,13 @@ def grouped_median(values: DataFrame, groups: list[str], value: str = "value",
     buckets of fixed width, and the counts of a group's earlier buckets, one
     row per bucket, tell which of its buckets hold the middle.
     """
-    # NULLs are kept rather than filtered out: a filter would be pushed below
-    # the caller's distinct and duplicate its scan.
-    src = values.select(*groups, F.col(value).alias("_v"),
-                        F.floor(F.col(value) * BUCKETS_PER_UNIT).alias("_bucket"))
+    # NULLs stay, uncounted, in bucket 0: leaving them out, or joining on a NULL
+    # bucket, would push a filter below the caller's distinct and repeat its scan.
+    bucket = F.coalesce(F.floor(F.col(value) * BUCKETS_PER_UNIT), F.lit(0))
+    src = values.select(*groups, F.col(value).alias("_v"), bucket.alias("_bucket"))
     part = [*groups, "_bucket"]
-    ranked = src.withColumn("_r", F.row_number().over(Window.partitionBy(*part).orderBy("_v")))
+    ranked = src.withColumn("_r", F.row_number().over(
+        Window.partitionBy(*part).orderBy(F.asc_nulls_last("_v"))))
     group = Window.partitionBy(*groups)
     before = group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     counts = (src.groupBy(*part).agg(F.count("_v").alias("_in"))

@@ -8,8 +8,9 @@ ordinary grouped aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from drivescore.functions.calendar import date_key
 from drivescore.functions.geo import haversine_km, planar_step
@@ -20,30 +21,74 @@ MINUTE = 60
 BREAK_MINUTES = 20
 
 
-def path_points(fixes: DataFrame, keys: list[str] = KEY) -> DataFrame:
-    """Distinct (TIME, LONGITUDE, LATITUDE) per driver at its first upload position.
+def trip_totals(fixes: DataFrame, keys: list[str] = KEY, unit_seconds: int = MINUTE,
+                threshold: float = BREAK_MINUTES) -> DataFrame:
+    """Per (driver, TRIP_ID): seconds driven, path length, and times first reported in the trip.
 
-    NULL equals NULL in the distinct; afterwards a missing coordinate becomes 0.
-    """
-    pts = fixes.groupBy(*keys, "TIME", "LONGITUDE", "LATITUDE").agg(
-        F.min(UPLOAD_SEQ).alias(UPLOAD_SEQ))
-    return pts.select(*keys, "TIME", UPLOAD_SEQ,
-                      F.coalesce("LONGITUDE", F.lit(0.0)).alias("LONGITUDE"),
-                      F.coalesce("LATITUDE", F.lit(0.0)).alias("LATITUDE"))
+    ``seconds`` sums the gaps between a driver's successive times without the
+    breaks; ``length`` is the planar length in degrees of the path over
+    distinct (time, position) points, where a missing coordinate is 0 and
+    points of one time are visited in order of first upload.  Gaps and steps
+    count toward the later row's trip.  ``times`` is 0 for a trip that has
+    only later copies of times.
 
+    Fixes are exchanged once, by driver and hour.  Everything inside an hour is
+    summed there; the step from one hour into the next is added from one row
+    per driver, hour and trip.
+    """
+    part = [*keys, "_hour"]
+    points = (fixes.withColumn("_hour", time_bucket()).repartition(*part)
+              .groupBy(*part, "TIME", "LONGITUDE", "LATITUDE")
+              .agg(F.min_by("TRIP_ID", UPLOAD_SEQ).alias("TRIP_ID"),
+                   F.min(UPLOAD_SEQ).alias(UPLOAD_SEQ)))
+    at = F.struct("TIME", UPLOAD_SEQ, F.coalesce("LATITUDE", F.lit(0.0)).alias("lat"),
+                  F.coalesce("LONGITUDE", F.lit(0.0)).alias("lon"))
+    in_order = Window.partitionBy(*part).orderBy("TIME", UPLOAD_SEQ)
+    same_time = Window.partitionBy(*part, "TIME").orderBy(UPLOAD_SEQ)
+    stepped = (points.withColumn("_at", at)
+               .withColumn("_from", F.lag("_at").over(in_order))
+               .withColumn("_copy", F.row_number().over(same_time)))
+
+    def seconds(to: str):
+        return counted_seconds(unit_seconds, threshold, F.col(f"{to}.TIME") - F.col("_from.TIME"))
+
+    def length(to: str):
+        return planar_step(F.col(f"{to}.lat") - F.col("_from.lat"),
+                           F.col(f"{to}.lon") - F.col("_from.lon"))
+
+    hourly = stepped.groupBy(*part, "TRIP_ID").agg(
+        F.sum(seconds("_at")).alias("_seconds"), F.sum(length("_at")).alias("_length"),
+        F.count_if(F.col("_copy") == 1).alias("_times"),
+        F.min("_at").alias("_first"), F.max("_at").alias("_last"))
+    earlier = (Window.partitionBy(*keys).orderBy("_hour")
+               .rangeBetween(Window.unboundedPreceding, -1))
+    starts_hour = F.col("_first") == F.min("_first").over(Window.partitionBy(*part))
+    joined = hourly.withColumn("_from", F.when(starts_hour, F.max("_last").over(earlier)))
+    zero = F.lit(0)
+    return joined.groupBy(*keys, "TRIP_ID").agg(
+        F.sum(F.coalesce("_seconds", zero) + F.coalesce(seconds("_first"), zero)).alias("seconds"),
+        F.sum(F.coalesce("_length", zero) + F.coalesce(length("_first"), zero)).alias("length"),
+        F.sum("_times").alias("times"))
+
+
+def driver_totals(fixes: DataFrame, keys: list[str] = KEY, unit_seconds: int = MINUTE,
+                  threshold: float = BREAK_MINUTES) -> DataFrame:
+    """trip_max, dri_time, dri_time_trip_max and dis per driver, from :func:`trip_totals`.
+
+    Driving times are in ``unit_seconds`` units: integer seconds are summed
+    and divided once.
+    """
+    unit = F.lit(float(unit_seconds))
+    return trip_totals(fixes, keys, unit_seconds, threshold).groupBy(*keys).agg(
+        F.max(F.when(F.col("times") > 0, F.col("TRIP_ID"))).alias("trip_max"),
+        (F.sum("seconds").cast("double") / unit).alias("dri_time"),
+        (F.max("seconds").cast("double") / unit).alias("dri_time_trip_max"),
+        F.sum("length").alias("dis"))
 
-def path_length(fixes: DataFrame, keys: list[str] = KEY) -> DataFrame:
-    """dis: planar length in degrees of the time-ordered path over distinct points.
 
-    Steps between trips count; repeated points at one timestamp are visited in
-    order of first upload.  One row per driver.
-    """
-    pts = path_points(fixes, keys)
-    stepped = with_previous(pts, keys, ["TIME", UPLOAD_SEQ], ["LONGITUDE", "LATITUDE"])
-    step = F.when(F.col("has_prev"), planar_step(
-        F.col("LATITUDE") - F.col("prev_LATITUDE"),
-        F.col("LONGITUDE") - F.col("prev_LONGITUDE"))).otherwise(F.lit(0.0))
-    return stepped.groupBy(*keys).agg(F.sum(step).alias("dis"))
+def without_positions(fixes: DataFrame) -> DataFrame:
+    """Fixes for jobs on times alone: the scan then skips both coordinates."""
+    return fixes.withColumns({"LONGITUDE": F.lit(0.0), "LATITUDE": F.lit(0.0)})
 
 
 def path_length_by_minute(rows: DataFrame, keys: list[str] = KEY) -> DataFrame:
@@ -71,24 +116,12 @@ def with_gaps(rows: DataFrame, keys: list[str] = KEY) -> DataFrame:
     return stepped.withColumn("gap_seconds", gap.cast("long")).drop("prev_TIME", "has_prev")
 
 
-def counted_seconds(unit_seconds: int = MINUTE, threshold: float = BREAK_MINUTES):
+def counted_seconds(unit_seconds: int = MINUTE, threshold: float = BREAK_MINUTES,
+                    gap: Column | None = None) -> Column:
     """Seconds of a gap that count as driving: all of it, or none from the threshold on."""
+    gap = F.col("gap_seconds") if gap is None else gap
     limit = threshold * unit_seconds
-    return F.when(F.col("gap_seconds").cast("double") >= F.lit(float(limit)), F.lit(0)) \
-        .otherwise(F.col("gap_seconds"))
-
-
-def driving_time(rows: DataFrame, keys: list[str] = KEY, unit_seconds: int = MINUTE,
-                 threshold: float = BREAK_MINUTES) -> DataFrame:
-    """dri_time: sum of gaps in ``unit_seconds`` units, leaving out breaks.
-
-    ``rows`` are de-duplicated fixes.  Integer seconds are summed and divided
-    once.  One row per driver.
-    """
-    gaps = with_gaps(rows, keys)
-    return gaps.groupBy(*keys).agg(
-        (F.sum(counted_seconds(unit_seconds, threshold)).cast("double")
-         / F.lit(float(unit_seconds))).alias("dri_time"))
+    return F.when(gap.cast("double") >= F.lit(float(limit)), F.lit(0)).otherwise(gap)
 
 
 def per_trip(features: DataFrame, column: str, out: str) -> DataFrame:
@@ -97,19 +130,11 @@ def per_trip(features: DataFrame, column: str, out: str) -> DataFrame:
                                                  F.col("trip_max").cast("double")))
 
 
-def trip_durations(rows: DataFrame, keys: list[str] = KEY, unit_seconds: int = MINUTE,
-                   threshold: float = BREAK_MINUTES, out: str = "trip_minutes") -> DataFrame:
-    """Driving time per (driver, TRIP_ID); each gap counts toward the later row's trip."""
-    gaps = with_gaps(rows, keys)
-    return gaps.groupBy(*keys, "TRIP_ID").agg(
-        (F.sum(counted_seconds(unit_seconds, threshold)).cast("double")
-         / F.lit(float(unit_seconds))).alias(out))
-
-
-def longest_trip(rows: DataFrame, keys: list[str] = KEY, unit_seconds: int = MINUTE,
-                 threshold: float = BREAK_MINUTES) -> DataFrame:
-    trips = trip_durations(rows, keys, unit_seconds, threshold, out="_t")
-    return trips.groupBy(*keys).agg(F.max("_t").alias("dri_time_trip_max"))
+def trip_durations(fixes: DataFrame, keys: list[str] = KEY) -> DataFrame:
+    """Minutes driven per (driver, TRIP_ID); each gap counts toward the later row's trip."""
+    trips = trip_totals(without_positions(fixes), keys).filter("times > 0")
+    return trips.select(*keys, "TRIP_ID",
+                        (F.col("seconds").cast("double") / MINUTE).alias("trip_minutes"))
 
 
 def great_circle_steps(rows: DataFrame, keys: list[str]) -> DataFrame:

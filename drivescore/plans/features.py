@@ -23,50 +23,28 @@ from drivescore.operators.cleaning import dedup_fixes
 from drivescore.operators.scaling import MinMaxBounds, min_max_scale
 from drivescore.operators.statistics import (call_state_aggs, distinct_value_stats,
                                              row_weighted_aggs, with_call_ratios, with_spans)
-from drivescore.operators.trajectory import (counted_seconds, path_length,
+from drivescore.operators.trajectory import (counted_seconds, driver_totals,
                                              path_length_by_minute, per_trip, with_gaps)
 from drivescore.session import ensure_checkpoint_dir
 from drivescore.schema import (EXPLORE_FEATURES, FINAL_FEATURES, KEY, V2_FEATURES,
                                V3_FEATURES, V4_FEATURES)
 
 
-def trips_and_driving(dedup: DataFrame, unit_seconds: int = 60, threshold: float = 20,
-                      with_longest: bool = False) -> DataFrame:
-    """trip_max and dri_time of de-duplicated rows in one pass over the gaps.
-
-    With ``with_longest``, also dri_time_trip_max: the largest per-trip sum of
-    the same gaps, each credited to the later row's trip.
-    """
-    gaps = with_gaps(dedup).withColumn("_counted", counted_seconds(unit_seconds, threshold))
-    unit = F.lit(float(unit_seconds))
-    out = gaps.groupBy(*KEY).agg(
-        F.max("TRIP_ID").alias("trip_max"),
-        (F.sum("_counted").cast("double") / unit).alias("dri_time"))
-    if with_longest:
-        trips = gaps.groupBy(*KEY, "TRIP_ID").agg(F.sum("_counted").alias("_t"))
-        longest = trips.groupBy(*KEY).agg(
-            (F.max("_t").cast("double") / unit).alias("dri_time_trip_max"))
-        out = out.join(longest, KEY, "left")
-    return out
+def _trips_and_values(fixes: DataFrame, columns: list[str], unit_seconds: int = 60) -> DataFrame:
+    """Trip, driving and path totals beside the statistics of distinct values."""
+    blocks = driver_totals(fixes, unit_seconds=unit_seconds).join(
+        distinct_value_stats(fixes), KEY, "left")
+    blocks = per_trip(per_trip(blocks, "dis", "avg_dis"), "dri_time", "ave_dri_time")
+    return blocks.select(*KEY, *[F.col(c).cast("double").alias(c) for c in columns])
 
 
 def final_unscaled(fixes: DataFrame) -> DataFrame:
     """The 22 final features before scaling."""
-    dedup = dedup_fixes(fixes)
-    blocks = (trips_and_driving(dedup)
-              .join(distinct_value_stats(fixes), KEY, "left")
-              .join(path_length(fixes), KEY, "left"))
-    blocks = per_trip(per_trip(blocks, "dis", "avg_dis"), "dri_time", "ave_dri_time")
-    return blocks.select(*KEY, *[F.col(c).cast("double").alias(c) for c in FINAL_FEATURES])
+    return _trips_and_values(fixes, FINAL_FEATURES)
 
 
 def v3_unscaled(fixes: DataFrame) -> DataFrame:
-    dedup = dedup_fixes(fixes)
-    blocks = (trips_and_driving(dedup, unit_seconds=1, threshold=20, with_longest=True)
-              .join(distinct_value_stats(fixes), KEY, "left")
-              .join(path_length(fixes), KEY, "left"))
-    blocks = per_trip(per_trip(blocks, "dis", "avg_dis"), "dri_time", "ave_dri_time")
-    return blocks.select(*KEY, *[F.col(c).cast("double").alias(c) for c in V3_FEATURES])
+    return _trips_and_values(fixes, V3_FEATURES, unit_seconds=1)
 
 
 def v2_unscaled(fixes: DataFrame) -> DataFrame:

@@ -110,33 +110,30 @@ def call_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Trajectories -----------------------------------------------------------------
 
 def path_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    fixes = _fixes(spark, data_dir)
-    dis = trajectory.path_length(fixes)
-    tm = statistics.trip_max(cleaning.dedup_fixes(fixes))
-    out = tm.join(dis, KEY, "left")
+    out = trajectory.driver_totals(_fixes(spark, data_dir))
     return trajectory.per_trip(out, "dis", "avg_dis").select(*KEY, "dis", "avg_dis")
 
 
-def _driving(spark: SparkSession, data_dir: str, unit: int, threshold: float) -> DataFrame:
-    out = features.trips_and_driving(_dedup(spark, data_dir), unit, threshold)
-    return trajectory.per_trip(out, "dri_time", "ave_dri_time") \
-        .select(*KEY, "dri_time", "ave_dri_time")
+def _driving(spark: SparkSession, data_dir: str, unit_seconds: int = 60) -> DataFrame:
+    times = trajectory.without_positions(_fixes(spark, data_dir))
+    return trajectory.per_trip(trajectory.driver_totals(times, unit_seconds=unit_seconds),
+                               "dri_time", "ave_dri_time")
 
 
 def driving_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _driving(spark, data_dir, 60, 20)
+    return _driving(spark, data_dir).select(*KEY, "dri_time", "ave_dri_time")
 
 
 def driving_time_v3(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _driving(spark, data_dir, 1, 20)
+    return _driving(spark, data_dir, unit_seconds=1).select(*KEY, "dri_time", "ave_dri_time")
 
 
 def trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trajectory.trip_durations(_dedup(spark, data_dir))
+    return trajectory.trip_durations(_fixes(spark, data_dir))
 
 
 def longest_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trajectory.longest_trip(_dedup(spark, data_dir))
+    return _driving(spark, data_dir).select(*KEY, "dri_time_trip_max")
 
 
 def daily_great_circle_km(spark: SparkSession, data_dir: str) -> DataFrame:

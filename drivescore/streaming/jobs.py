@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from drivescore.operators.cleaning import dedup_fixes
-from drivescore.operators.trajectory import driving_sessions
-from drivescore.plans.features import trips_and_driving
-from drivescore.operators.trajectory import per_trip
+from drivescore.operators.trajectory import (driver_totals, driving_sessions, per_trip,
+                                             without_positions)
 from drivescore.schema import (DOUBLE_COLUMNS, FIX_COLUMNS, KEY, LABELLED_SCHEMA, TRAIN,
                                UNLABELLED_SCHEMA, UPLOAD_SEQ)
 from drivescore.sources.fixes import ROW_BITS
@@ -124,7 +123,7 @@ def _touched_recompute(spark: SparkSession, source: str, paths: StreamPaths, nam
 def start_driving_time(spark: SparkSession, source: str, paths: StreamPaths,
                        available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     def compute(rows: DataFrame) -> DataFrame:
-        out = per_trip(trips_and_driving(rows), "dri_time", "ave_dri_time")
+        out = per_trip(driver_totals(without_positions(rows)), "dri_time", "ave_dri_time")
         return out.select(*KEY, "dri_time", "ave_dri_time")
 
     return _touched_recompute(spark, source, paths, "driving_time", tuple(KEY), compute,
