@@ -51,16 +51,14 @@ def nan_to_null(c: str) -> Column:
     return F.when(~F.isnan(F.col(c)), F.col(c)).alias(c)
 
 
-def _with_upload_seq(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Add the upload order: the file's number in path order, then the row's place in the file."""
-    files = sorted(df.inputFiles())
+def in_upload_order(rows: DataFrame, files: list[str]) -> DataFrame:
+    """Turn ``_file`` and ``_row`` into upload_seq: the file's number in path order, then the row."""
     # Arrow data keeps its size known, so that the planner can choose the join by it.
-    numbered = spark.createDataFrame(pa.table({
-        "_file": pa.array(files, pa.string()), "_file_no": pa.array(range(len(files)), pa.int64())}))
+    numbered = rows.sparkSession.createDataFrame(pa.table({
+        "_file": pa.array(sorted(files), pa.string()),
+        "_file_no": pa.array(range(len(files)), pa.int64())}))
     known = F.coalesce("_file_no", F.raise_error(F.concat(F.lit("file not listed: "), "_file")))
-    return (df.withColumn("_file", F.input_file_name())
-            .withColumn("_row", F.col("_metadata.row_index"))
-            .join(numbered, "_file", "left")
+    return (rows.join(numbered, "_file", "left")
             .withColumn(UPLOAD_SEQ, F.shiftleft(known.cast("long"), ROW_BITS) + F.col("_row"))
             .drop("_file", "_file_no", "_row"))
 
@@ -77,7 +75,8 @@ def read_fix_table(spark: SparkSession, path: str, split: str,
         labelled = split == TRAIN
     schema = LABELLED_SCHEMA if labelled else UNLABELLED_SCHEMA
     raw = spark.read.schema(schema).parquet(path)
-    raw = _with_upload_seq(spark, raw)
+    raw = in_upload_order(raw.withColumn("_file", F.input_file_name())
+                          .withColumn("_row", F.col("_metadata.row_index")), raw.inputFiles())
     cols = []
     for c in FIX_COLUMNS:
         if c not in schema.fieldNames():
