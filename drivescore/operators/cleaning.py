@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drivescore.schema import FIX_COLUMNS, KEY, UPLOAD_SEQ
+from drivescore.schema import KEY, UPLOAD_SEQ
 
 
 def union_populations(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -70,8 +70,3 @@ def shared_driver_ids(train: DataFrame, test: DataFrame) -> DataFrame:
     a = train.groupBy("TERMINALNO").agg(F.count(F.lit(1)).alias("train_fixes"))
     b = test.groupBy("TERMINALNO").agg(F.count(F.lit(1)).alias("test_fixes"))
     return a.join(b, "TERMINALNO", "inner")
-
-
-def fix_columns(df: DataFrame, with_split: bool = True) -> DataFrame:
-    """Project the public fix columns (drops upload order)."""
-    return df.select(*(["split"] if with_split else []), *FIX_COLUMNS)
