@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 _WORD = re.compile(WORD_PATTERN)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 def words(text: str | None) -> list[str]:
@@ -53,5 +54,13 @@ def number_rows(df: DataFrame, name: str) -> DataFrame:
     Ids in the data may be NULL or repeated; this number is not.  It is the
     same each time a stored table is read, so ``df`` has to be a stored table
     where two plans must agree on the number.
+
+    The place depends on how files are split into tasks, which Spark decides
+    by the cores it has when a scan starts.  The session's setting for this is
+    fixed here, unless it is set already, so that the numbers stay the same
+    when executors are lost or join.
     """
+    spark = df.sparkSession
+    if not spark.conf.get(_SPLITS, None):
+        spark.conf.set(_SPLITS, spark.sparkContext.defaultParallelism)
     return df.withColumn(name, F.monotonically_increasing_id())

@@ -21,6 +21,7 @@ from drivescore.llm import (
     simhash,
 )
 from drivescore.llm.components import connected_components
+from drivescore.llm.text import number_rows
 
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, size string, row string"
@@ -75,6 +76,21 @@ def test_of_rows_repeated_whole_one_stays(spark, tmp_path):
         assert groups.count() == 5
 
 
+def test_row_numbers_stay_when_cores_are_lost(spark, tmp_path):
+    path = str(tmp_path / "rows.parquet")
+    spark.range(160).repartition(16).write.parquet(path)
+    session = spark.newSession()  # a session whose settings no other test has changed
+    numbered = number_rows(session.read.parquet(path), "row")
+    before = {r["id"]: r["row"] for r in numbered.collect()}
+    settings = spark.sparkContext._jsc.sc().conf()
+    settings.set("spark.default.parallelism", "2")
+    try:
+        again = number_rows(session.read.parquet(path), "row")
+        assert {r["id"]: r["row"] for r in again.collect()} == before
+    finally:
+        settings.remove("spark.default.parallelism")
+
+
 def plain_simhash(text):
     words = [w for w in SPACE.split(re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
