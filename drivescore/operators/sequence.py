@@ -74,30 +74,6 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     )
 
 
-def with_carried_last(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                      value: str, out: str, bucket: Column | None = None) -> DataFrame:
-    """Add ``out``: the last non-null ``value`` at or before each row of its series."""
-    keys, order = list(keys), list(order)
-    bucket = time_bucket() if bucket is None else bucket
-    part = keys + [_BUCKET]
-    src = df.withColumn(_BUCKET, bucket)
-    w = (Window.partitionBy(*part).orderBy(*order)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    inner = src.select("*", F.last(value, ignorenulls=True).over(w).alias("_within"))
-    # max_by skips rows whose ordering is NULL, so this is the bucket's last non-null value.
-    last = src.groupBy(*part).agg(
-        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), _order_key(order)))
-        .alias("_last"))
-    wb = (Window.partitionBy(*keys).orderBy(_BUCKET)
-          .rowsBetween(Window.unboundedPreceding, -1))
-    edges = last.select(*part, F.last("_last", ignorenulls=True).over(wb).alias("_carried"))
-    joined = inner.join(edges, part, "left")
-    return joined.select(
-        *[c for c in df.columns],
-        F.coalesce(F.col("_within"), F.col("_carried")).alias(out),
-    )
-
-
 def with_prior_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
                    out: str, bucket: Column) -> DataFrame:
     """Add ``out``: the largest ``value`` among the series' earlier rows (NULL on the first)."""

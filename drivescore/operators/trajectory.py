@@ -170,19 +170,37 @@ def trip_summary(rows: DataFrame, keys: list[str] = KEY) -> DataFrame:
         F.count_if(F.col("CALLSTATE") > 0).alias("phone_fixes"))
 
 
-def driving_sessions(rows: DataFrame, keys: list[str], break_seconds: int = 1200) -> DataFrame:
-    """Sessions of de-duplicated rows split at gaps of ``break_seconds`` or more.
+def session_pieces(rows: DataFrame, keys: list[str] = KEY,
+                   break_seconds: int = BREAK_MINUTES * MINUTE) -> DataFrame:
+    """De-duplicated rows cut into driving sessions inside each hour.
 
-    A session starts at a series' first row and at each break; the start time
-    is carried forward to every row of the session, then rows are grouped.
+    A piece starts at an hour's first row and after each break.  One row per
+    (driver, hour, piece_start, TRIP_ID), with the trip's fixes and last time.
     """
-    from drivescore.operators.sequence import with_carried_last
-    gaps = with_previous(rows, keys, ["TIME", UPLOAD_SEQ], ["TIME"])
-    starts = F.when(~F.col("has_prev") | (F.col("TIME") - F.col("prev_TIME") >= break_seconds),
-                    F.col("TIME"))
-    marked = gaps.withColumn("_start", starts).drop("prev_TIME", "has_prev")
-    carried = with_carried_last(marked, keys, ["TIME", UPLOAD_SEQ], "_start", "session_start",
-                                bucket=time_bucket())
-    return carried.groupBy(*keys, "session_start").agg(
-        F.max("TIME").alias("session_end"), F.count(F.lit(1)).alias("fixes"),
-        F.countDistinct("TRIP_ID").alias("trips"))
+    part = [*keys, "hour"]
+    in_order = Window.partitionBy(*part).orderBy("TIME")
+    gap = F.col("TIME") - F.lag("TIME").over(in_order)
+    opens = F.when(F.coalesce(gap >= break_seconds, F.lit(True)), F.col("TIME"))
+    return (rows.select(*keys, "TIME", "TRIP_ID", time_bucket().alias("hour"))
+            .withColumn("_opens", opens)
+            .withColumn("piece_start", F.max("_opens").over(in_order))
+            .groupBy(*part, "piece_start", "TRIP_ID")
+            .agg(F.max("TIME").alias("piece_end"), F.count(F.lit(1)).alias("fixes")))
+
+
+def driving_sessions(pieces: DataFrame, keys: list[str] = KEY,
+                     break_seconds: int = BREAK_MINUTES * MINUTE) -> DataFrame:
+    """One row per session, joined from the pieces of its hours.
+
+    ``trip_max`` is the session's largest TRIP_ID, ``trips`` the number of
+    different ones.
+    """
+    so_far = Window.partitionBy(*keys).orderBy("piece_start")
+    earlier = so_far.rangeBetween(Window.unboundedPreceding, -1)
+    gap = F.col("piece_start") - F.max("piece_end").over(earlier)
+    opens = F.when(F.coalesce(gap >= break_seconds, F.lit(True)), F.col("piece_start"))
+    return (pieces.withColumn("_opens", opens)
+            .withColumn("session_start", F.max("_opens").over(so_far))
+            .groupBy(*keys, "session_start")
+            .agg(F.max("piece_end").alias("session_end"), F.sum("fixes").alias("fixes"),
+                 F.countDistinct("TRIP_ID").alias("trips"), F.max("TRIP_ID").alias("trip_max")))

@@ -1,27 +1,27 @@
 """Streaming versions of ingest, de-duplication and per-driver features.
 
 Every job reads a folder of arriving Parquet files, keeps its progress in a
-checkpoint folder and writes to a :class:`VersionedTable`.  ``run`` starts a
-query; with ``available_now=True`` it processes what has arrived, in one
-micro-batch per ``files_per_batch`` files, and stops.
+checkpoint folder and writes to tables of ``drivescore.streaming.tables``.
+With ``available_now=True`` a job processes what has arrived, in one micro-batch
+per ``files_per_batch`` files, and stops.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from drivescore.operators.cleaning import dedup_fixes
-from drivescore.operators.trajectory import (driver_totals, driving_sessions, per_trip,
-                                             without_positions)
+from drivescore.operators.sequence import time_bucket
+from drivescore.operators.trajectory import MINUTE, driving_sessions, per_trip, session_pieces
 from drivescore.schema import (DOUBLE_COLUMNS, FIX_COLUMNS, KEY, LABELLED_SCHEMA, TRAIN,
                                UNLABELLED_SCHEMA, UPLOAD_SEQ)
 from drivescore.sources.fixes import ROW_BITS
 from drivescore.sources.uploads import classify, file_headers, good_rows, quarantine
-from drivescore.streaming.tables import VersionedTable
+from drivescore.streaming.tables import FirstArrivals, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -67,77 +67,69 @@ def _start(df: DataFrame, paths: StreamPaths, handler, available_now: bool,
 
 # First arrival per driver and timestamp ------------------------------------------
 
-def first_arrivals(fixes: DataFrame) -> DataFrame:
-    """Streaming aggregate: per (split, TERMINALNO, TIME) the row with the smallest upload_seq.
-
-    Upload order grows with arrival, so a late copy never replaces the first
-    row; the state store holds one small row per key.
-    """
-    others = [c for c in FIX_COLUMNS if c not in ("TERMINALNO", "TIME")]
-    return fixes.groupBy(*KEY, "TIME").agg(
-        *[F.min_by(c, UPLOAD_SEQ).alias(c) for c in others], F.min(UPLOAD_SEQ).alias(UPLOAD_SEQ))
-
-
-def dedup_table(paths: StreamPaths) -> VersionedTable:
-    return VersionedTable(f"{paths.output}/dedup", tuple(KEY + ["TIME"]))
+def dedup_table(paths: StreamPaths) -> FirstArrivals:
+    return FirstArrivals(f"{paths.output}/dedup")
 
 
 def start_dedup(spark: SparkSession, source: str, paths: StreamPaths,
                 available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+    """Append each (driver, time) once; copies that arrive later are dropped, however late."""
     table = dedup_table(paths)
-    agg = first_arrivals(read_fix_stream(spark, source, TRAIN, files_per_batch))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, batch_id)
+        table.append(batch, batch_id)
 
-    return _start(agg, paths, handle, available_now, "update")
+    return _start(read_fix_stream(spark, source, TRAIN, files_per_batch), paths, handle,
+                  available_now)
 
 
-# Per-driver state recomputed for the drivers each batch touches ---------------------
+# Driving sessions, kept up to date around the rows that arrive ------------------------
 
-def _touched_recompute(spark: SparkSession, source: str, paths: StreamPaths, name: str,
-                       group_keys: tuple[str, ...], compute, available_now: bool,
-                       files_per_batch: int) -> StreamingQuery:
-    """Keep first arrivals, then recompute ``compute`` for every driver in the batch.
+def _start_sessions(spark: SparkSession, source: str, paths: StreamPaths, name: str,
+                    summarise: Callable[[DataFrame], DataFrame], available_now: bool,
+                    files_per_batch: int) -> StreamingQuery:
+    """Keep ``summarise(sessions)`` per driver in the table ``name``.
 
-    ``compute`` maps de-duplicated rows of the touched drivers to result rows.
+    A batch cuts anew only the hours it brings fixes for, and reads the stored
+    fixes of those days.  The sessions of its drivers are then joined from
+    stored pieces, a few rows for each hour driven.
     """
-    rows_table = VersionedTable(f"{paths.output}/{name}_rows", tuple(KEY + ["TIME"]))
-    result = VersionedTable(f"{paths.output}/{name}", group_keys)
-    fixes = read_fix_stream(spark, source, TRAIN, files_per_batch)
+    arrivals = FirstArrivals(f"{paths.output}/{name}_fixes")
+    pieces = VersionedTable(f"{paths.output}/{name}_pieces", (*KEY, "hour"))
+    result = VersionedTable(f"{paths.output}/{name}", tuple(KEY))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        firsts = dedup_fixes(batch)
-        firsts.write.mode("overwrite").parquet(f"{rows_table.path}/batch_id={batch_id}")
-        stored = s.read.parquet(rows_table.path).filter(F.col("batch_id") <= batch_id) \
-            .drop("batch_id")
-        touched = firsts.select(*KEY).distinct()
-        mine = stored.join(touched, KEY, "left_semi")
-        current = dedup_fixes(mine)
-        result.write(compute(current), batch_id)
+        new = arrivals.append(batch, batch_id)
+        hours = new.select(*KEY, time_bucket().alias("_hour")).distinct()
+        around = (arrivals.read(s, near=new).withColumn("_hour", time_bucket())
+                  .join(hours, [*KEY, "_hour"], "left_semi"))
+        pieces.write(session_pieces(around), batch_id)
+        current = pieces.read(s).join(new.select(*KEY).distinct(), KEY, "left_semi")
+        result.write(summarise(driving_sessions(current)), batch_id)
 
-    return _start(fixes, paths, handle, available_now)
+    return _start(read_fix_stream(spark, source, TRAIN, files_per_batch), paths, handle,
+                  available_now)
 
 
 def start_driving_time(spark: SparkSession, source: str, paths: StreamPaths,
                        available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
-    def compute(rows: DataFrame) -> DataFrame:
-        out = per_trip(driver_totals(without_positions(rows)), "dri_time", "ave_dri_time")
-        return out.select(*KEY, "dri_time", "ave_dri_time")
+    """Minutes driven per driver: the length of all its sessions, which leave out the breaks."""
 
-    return _touched_recompute(spark, source, paths, "driving_time", tuple(KEY), compute,
-                              available_now, files_per_batch)
+    def total(sessions: DataFrame) -> DataFrame:
+        seconds = F.sum(F.col("session_end") - F.col("session_start"))
+        drivers = sessions.groupBy(*KEY).agg((seconds / MINUTE).alias("dri_time"),
+                                             F.max("trip_max").alias("trip_max"))
+        return per_trip(drivers, "dri_time", "ave_dri_time").drop("trip_max")
 
+    return _start_sessions(spark, source, paths, "driving_time", total, available_now,
+                           files_per_batch)
 
-def start_trip_sessions(spark: SparkSession, source: str, paths: StreamPaths,
-                        available_now: bool = True, files_per_batch: int = 1,
-                        break_seconds: int = 1200) -> StreamingQuery:
-    def compute(rows: DataFrame) -> DataFrame:
-        return driving_sessions(rows, KEY, break_seconds)
 
-    return _touched_recompute(spark, source, paths, "sessions", tuple(KEY), compute,
-                              available_now, files_per_batch)
+def start_trip_sessions(spark: SparkSession, source: str, paths: StreamPaths,
+                        available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+    return _start_sessions(spark, source, paths, "sessions", lambda s: s.drop("trip_max"),
+                           available_now, files_per_batch)
 
 
 # Latest position and hourly counts: streaming aggregates ---------------------------

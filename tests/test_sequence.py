@@ -4,8 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from drivescore.operators.sequence import (rank_by_hash, time_bucket, with_carried_last,
-                                           with_previous)
+from drivescore.operators.sequence import rank_by_hash, time_bucket, with_previous
 from drivescore.operators.statistics import grouped_median
 
 
@@ -38,17 +37,6 @@ def test_with_previous_equals_one_window(spark):
                        equal_nan=True)
 
 
-def test_with_carried_last_equals_forward_fill(spark):
-    df = _series(spark)
-    got = with_carried_last(df, ["id"], ["TIME", "seq"], "v", "carried",
-                            bucket=time_bucket("TIME", 3600)).toPandas()
-    pdf = df.toPandas().sort_values(["id", "TIME", "seq"])
-    pdf["carried"] = pdf.groupby("id")["v"].ffill()
-    got = got.sort_values(["id", "TIME", "seq"]).reset_index(drop=True)
-    assert np.allclose(got["carried"].astype(float), pdf["carried"].astype(float).to_numpy(),
-                       equal_nan=True)
-
-
 def test_rank_by_hash_is_position_in_each_group(spark):
     from pyspark.sql import functions as F
     # More rows than Spark samples for ranges, and columns besides those of the order.
