@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from itertools import islice
 
 import pytest
 import xxhash
@@ -21,7 +22,7 @@ from drivescore.llm import (
     simhash,
 )
 from drivescore.llm.components import connected_components
-from drivescore.llm.text import number_rows
+from drivescore.llm.text import hash_words, number_rows, shingle_hashes
 
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, size string, row string"
@@ -173,6 +174,18 @@ def test_repeated_passages_go_after_their_first_place(spark, tmp_path):
     assert sum(removed for _, removed, _ in got.values()) > 500
 
 
+def test_a_phrase_may_stand_in_any_number_of_contexts(spark, tmp_path):
+    # The phrase of smallest hash is the anchor of all windows around it.
+    phrases = [[f"p{i}", *"bcdefgh"] for i in range(20_000)]
+    phrase = " ".join(min(phrases, key=lambda p: shingle_hashes(hash_words(p), 8)[0]))
+    new = map(str, range(10**9))
+    texts = [" ".join([*islice(new, 12), phrase, *islice(new, 12)]) for _ in range(50_000)]
+    texts += [texts[5], texts[9] + " end", " ".join(texts[7].split()[3:]) + " " + texts[8]]
+    got = {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept"])
+           for r in passages.remove_repeats(stored(spark, tmp_path, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == plain_removal(texts)
+
+
 def test_fingerprints_estimate_shared_shingles(spark):
     rng = random.Random(5)
     words = [str(rng.random()) for _ in range(9000)]
