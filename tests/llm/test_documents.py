@@ -202,6 +202,16 @@ def test_fingerprints_estimate_shared_shingles(spark):
     assert len(fingerprints.sketch("one two")) == 8
 
 
+def test_short_texts_are_compared_by_all_their_shingles(spark):
+    texts = [[f"{i}-{k}" for k in range(8 + i % 50)] for i in range(200)]
+    rows = [(" ".join(t), " ".join([*t[:-1], "other"]), len(t) - 4) for t in texts]
+    a, b = fingerprints.sketch_of("a"), fingerprints.sketch_of("b")
+    got = spark.createDataFrame(rows, "a string, b string, n int").select(
+        "n", fingerprints.resemblance(a, b), fingerprints.containment(a, b)).collect()
+    for n, alike, within in got:
+        assert alike == pytest.approx((n - 1) / (n + 1)) and within == pytest.approx((n - 1) / n)
+
+
 def test_language_is_learned_from_labelled_rows(spark):
     rng = random.Random(2)
     syllables = {"xx": ["ka", "lo", "mi"], "yy": ["str", "ung", "ech"], "zz": ["ñes", "cié", "ora"]}
