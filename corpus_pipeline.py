@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivescore.llm import exact_dedup, jobs, language, mixing, packing, simhash
-from drivescore.llm.text import number_rows
+from drivescore.llm.text import NothingLabelled, number_rows
 from drivescore.session import run_dir
 
 # A text of which known languages explain a smaller share has no language.
@@ -24,8 +24,14 @@ def _with_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters or in no language that the labelled ones have."""
-    filters = language.train(docs)
+    """Drop documents without letters or in no language that the labelled ones have.
+
+    Without any labelled document all those with letters stay.
+    """
+    try:
+        filters = language.train(docs)
+    except NothingLabelled:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = language.language_of(filters, "text")
     return (docs.withColumn("_language", found)
             .filter((F.col("_language.lang_pred") != language.UNDETERMINED)

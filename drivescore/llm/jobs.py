@@ -19,6 +19,7 @@ from drivescore.llm import (
     sharding,
     simhash,
 )
+from drivescore.llm.text import NothingLabelled
 
 # Every fourth document is held out from language training, by the checksum of its id.
 LANGUAGE_FOLDS = 4
@@ -41,12 +42,17 @@ def fold(doc_id: str, folds: int) -> Column:
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the language of every document, with a quarter held out from training."""
+    """Predict the language of every document, with a quarter held out from training.
+
+    Without any labelled document no language is known, and all are ``und`` with score 0.
+    """
     docs = documents(spark, data_dir)
     held_out = F.coalesce(fold("doc_id", LANGUAGE_FOLDS) == LANGUAGE_HELD_OUT, F.lit(False))
-    filters = language.train(docs.filter(~held_out))
-    return (docs.select("doc_id", held_out.alias("held_out"),
-                        language.language_of(filters, "text").alias("language"))
+    try:
+        found = language.language_of(language.train(docs.filter(~held_out)), "text")
+    except NothingLabelled:
+        found = F.struct(F.lit(language.UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    return (docs.select("doc_id", held_out.alias("held_out"), found.alias("language"))
             .select("doc_id", "held_out", "language.*"))
 
 
@@ -98,14 +104,19 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document's quality, with a fifth held out from training."""
+    """Score every document's quality, with a fifth held out from training.
+
+    Without any labelled document the scores are NULL.
+    """
     docs = documents(spark, data_dir)
     labels = (spark.read.parquet(f"{data_dir}/labels.parquet")
               .filter(fold("doc_id", QUALITY_FOLDS) != QUALITY_HELD_OUT))
-    model = quality.train(docs, labels)
+    try:
+        score = quality.quality_of(quality.train(docs, labels), "text")
+    except NothingLabelled:
+        score = F.lit(None).cast("double")
     held_out = F.coalesce(fold("doc_id", QUALITY_FOLDS) == QUALITY_HELD_OUT, F.lit(False))
-    scored = docs.select("doc_id", held_out.alias("held_out"),
-                         quality.quality_of(model, "text").alias("score"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
 
 

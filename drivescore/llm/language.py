@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drivescore.llm.text import mix
+from drivescore.llm.text import NothingLabelled, mix
 
 UNDETERMINED = "und"
 
@@ -107,14 +107,14 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
     At most about ``documents`` rows per language are read, chosen by a hash of
     the text; this bounds the filters' size.  Rows without a language are
     skipped.  Without any labelled row, nothing can be learned and a
-    ``ValueError`` says so.
+    ``NothingLabelled`` error says so.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     # One row per language.
     sizes = sorted(((r["lang"], r["count"]) for r in rows.groupBy("lang").count().collect()),
                    key=lambda x: (-x[1], x[0]))
     if not sizes:
-        raise ValueError("no row has both a text and a language")
+        raise NothingLabelled("no row has both a text and a language")
     languages = [name for name, _ in sizes]
     keep = F.lit(False)
     number = F.lit(None).cast("int")

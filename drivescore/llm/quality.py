@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from drivescore.llm.text import NothingLabelled
+
 # Labelled documents that the model learns from, chosen by hash.
 TRAINING_DOCUMENTS = 6000
 STEPS = 300
@@ -151,7 +153,7 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     About ``documents`` labels at most are used, chosen by a hash of the id.
     They are few enough to go to every task, so the texts stay in place; the
     driver holds the features of their lines.  Without a labelled text a
-    ``ValueError`` says so.
+    ``NothingLabelled`` error says so.
     """
     known = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).alias("label")).dropna()
     share = min(1.0, documents / max(1, known.count()))
@@ -168,7 +170,7 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     sample = rows.mapInPandas(looks, "label int, size array<double>, features array<double>")
     got = sample.orderBy("label", "size", "features").toPandas()
     if not len(got):
-        raise ValueError("no document has both a text and a label")
+        raise NothingLabelled("no document has both a text and a label")
     starts = np.concatenate([[0], np.cumsum([len(s) for s in got["size"]])])
     features = np.concatenate(list(got["features"])).reshape(starts[-1], -1)
     return fit(features, np.concatenate(list(got["size"])), starts, got["label"].to_numpy())

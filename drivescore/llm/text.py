@@ -17,6 +17,10 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SPLITS = "spark.sql.files.minPartitionNum"
 
 
+class NothingLabelled(ValueError):
+    """No row has both a text and a label, so there is nothing to learn from."""
+
+
 def words(text: str | None) -> list[str]:
     return _WORD.findall(text) if text else []
 

@@ -10,9 +10,11 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from drivescore.llm import (
     exact_dedup,
     fingerprints,
+    jobs,
     language,
     mixing,
     packing,
@@ -334,3 +336,17 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
                    passages.remove_repeats(docs), mixing.mix_sources(docs, (1,)),
                    packing.pack(docs), sharding.assign_shards(docs, 4)):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("texts", [[], ["one two", "12 %", None]])
+def test_jobs_that_learn_run_without_labelled_documents(spark, tmp_path, texts):
+    rows = [(i, t, None, "a") for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string") \
+        .write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    languages = jobs.identify_languages(spark, str(tmp_path)).collect()
+    assert [(r["lang_pred"], r["score"]) for r in languages] == [("und", 0.0)] * len(texts)
+    scores = jobs.score_quality(spark, str(tmp_path)).collect()
+    assert [(r["score"], r["predicted"]) for r in scores] == [(None, None)] * len(texts)
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r["text"] for r in packed} == set(texts[:1])
