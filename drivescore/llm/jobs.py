@@ -16,6 +16,7 @@ from drivescore.llm import (
     packing,
     passages,
     quality,
+    resampling,
     sharding,
     simhash,
 )
@@ -30,6 +31,8 @@ QUALITY_HELD_OUT = 0
 GOOD_SCORE = 0.3
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 16
+RESAMPLED_PERCENT = 10
+RESAMPLING_SEED = 2024
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +127,11 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the words of every passage that an earlier place has already."""
     kept = passages.remove_repeats(documents(spark, data_dir))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def resample_toward_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, those most like the benchmark's texts being likeliest."""
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    drawn = resampling.resample(documents(spark, data_dir), benchmark, RESAMPLED_PERCENT,
+                                RESAMPLING_SEED)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
