@@ -19,6 +19,7 @@ from drivescore.llm import (
     resampling,
     sharding,
     simhash,
+    similar_texts,
 )
 from drivescore.llm.text import NothingLabelled
 
@@ -129,6 +130,11 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def link_similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share nine tenths of their three-word shingles."""
+    return similar_texts.similar_groups(documents(spark, data_dir)).drop("row")
+
+
 def resample_toward_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a tenth of the documents, those most like the benchmark's texts being likeliest."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
