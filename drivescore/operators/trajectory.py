@@ -25,6 +25,8 @@ def trip_totals(fixes: DataFrame, keys: list[str] = KEY, unit_seconds: int = MIN
                 threshold: float = BREAK_MINUTES) -> DataFrame:
     """Per (driver, TRIP_ID): seconds driven, path length, and times first reported in the trip.
 
+    ``start`` is the earliest of these times.
+
     ``seconds`` sums the gaps between a driver's successive times without the
     breaks; ``length`` is the planar length in degrees of the path over
     distinct (time, position) points, where a missing coordinate is 0 and
@@ -59,6 +61,7 @@ def trip_totals(fixes: DataFrame, keys: list[str] = KEY, unit_seconds: int = MIN
     hourly = stepped.groupBy(*part, "TRIP_ID").agg(
         F.sum(seconds("_at")).alias("_seconds"), F.sum(length("_at")).alias("_length"),
         F.count_if(F.col("_copy") == 1).alias("_times"),
+        F.min(F.when(F.col("_copy") == 1, F.col("TIME"))).alias("_start"),
         F.min("_at").alias("_first"), F.max("_at").alias("_last"))
     earlier = (Window.partitionBy(*keys).orderBy("_hour")
                .rangeBetween(Window.unboundedPreceding, -1))
@@ -68,7 +71,7 @@ def trip_totals(fixes: DataFrame, keys: list[str] = KEY, unit_seconds: int = MIN
     return joined.groupBy(*keys, "TRIP_ID").agg(
         F.sum(F.coalesce("_seconds", zero) + F.coalesce(seconds("_first"), zero)).alias("seconds"),
         F.sum(F.coalesce("_length", zero) + F.coalesce(length("_first"), zero)).alias("length"),
-        F.sum("_times").alias("times"))
+        F.sum("_times").alias("times"), F.min("_start").alias("start"))
 
 
 def driver_totals(fixes: DataFrame, keys: list[str] = KEY, unit_seconds: int = MINUTE,

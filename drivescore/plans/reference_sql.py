@@ -532,6 +532,106 @@ tt AS (SELECT * FROM tl JOIN fs ON fs.split = 'train' AND fs.TERMINALNO = tl.TER
     f"FROM tt" for c in _FINAL_COLUMNS)
 
 
+# Feature drift: the largest gap between the two populations' shares of values up to v.
+FEATURE_DRIFT_SQL = _FINAL_CTES.rstrip() + ", fs AS (" + _scaled(_FINAL_COLUMNS, "fu") + """),
+fv AS (
+""" + "\nUNION ALL\n".join(f"SELECT '{c}' AS feature, split, round({c}, 9) AS v FROM fs"
+                          for c in _FINAL_COLUMNS) + """),
+fn AS (SELECT feature, count(v) FILTER (WHERE split = 'train') AS train_drivers,
+              count(v) FILTER (WHERE split = 'test') AS test_drivers FROM fv GROUP BY feature),
+fd AS (
+  SELECT feature, v, sum(count(*) FILTER (WHERE split = 'train')) OVER w AS a,
+         sum(count(*) FILTER (WHERE split = 'test')) OVER w AS b
+  FROM fv WHERE v IS NOT NULL GROUP BY feature, v WINDOW w AS (PARTITION BY feature ORDER BY v))
+SELECT feature, any_value(train_drivers) AS train_drivers, any_value(test_drivers) AS test_drivers,
+       CASE WHEN any_value(train_drivers) > 0 AND any_value(test_drivers) > 0
+            THEN max(abs(a / train_drivers - b / test_drivers)) END AS drift
+FROM fn LEFT JOIN fd USING (feature) GROUP BY feature"""
+
+_USABLE = """
+us AS (SELECT * FROM dd WHERE LONGITUDE BETWEEN -180 AND 180 AND LATITUDE BETWEEN -90 AND 90
+                          AND NOT (LONGITUDE = 0 AND LATITUDE = 0))"""
+
+UNRECORDED_TRAVEL_SQL = _with(_FIXES, _DEDUP, _USABLE) + f"""
+, st AS (
+  SELECT *, lag(LONGITUDE) OVER w AS plon, lag(LATITUDE) OVER w AS plat,
+         TIME - lag(TIME) OVER w AS took
+  FROM us WINDOW w AS (PARTITION BY split, TERMINALNO ORDER BY TIME)),
+sm AS (SELECT *, 1000 * {_HAVERSINE} AS m FROM st),
+tr AS (SELECT split, TERMINALNO, count(*) FILTER (WHERE took >= 1200) AS breaks,
+              sum(m) FILTER (WHERE took >= 1200) AS break_metres, sum(m) AS metres
+       FROM sm GROUP BY ALL)
+SELECT split, TERMINALNO, coalesce(breaks, 0) AS breaks, coalesce(break_metres, 0) AS break_metres,
+       coalesce(metres, 0) AS metres,
+       CASE WHEN metres > 0 THEN coalesce(break_metres, 0) / metres END AS unrecorded_share
+FROM (SELECT DISTINCT split, TERMINALNO FROM fx) LEFT JOIN tr USING (split, TERMINALNO)"""
+
+TERRITORY_RISK_SQL = _with(_FIXES, _DEDUP, _USABLE) + """
+, ce AS (SELECT *, CAST(floor(10 * LONGITUDE) AS INTEGER) AS cell_lon,
+                CAST(floor(10 * LATITUDE) AS INTEGER) AS cell_lat FROM us WHERE split = 'train')
+SELECT cell_lon, cell_lat, fixes, drivers, mean_label
+FROM (SELECT cell_lon, cell_lat, count(*) AS fixes, count(DISTINCT TERMINALNO) AS drivers
+      FROM ce GROUP BY ALL)
+JOIN (SELECT cell_lon, cell_lat, avg(Y) AS mean_label
+      FROM (SELECT DISTINCT cell_lon, cell_lat, TERMINALNO, Y FROM ce) GROUP BY ALL)
+USING (cell_lon, cell_lat)"""
+
+DRIVERS_MET_SQL = f"""
+WITH cf AS (
+  SELECT DISTINCT TERMINALNO, TIME, LONGITUDE, LATITUDE FROM fixes_city
+  WHERE LONGITUDE BETWEEN -180 AND 180 AND LATITUDE BETWEEN -90 AND 90
+    AND NOT (LONGITUDE = 0 AND LATITUDE = 0)),
+cp AS (
+  SELECT a.TERMINALNO, b.TERMINALNO AS other, a.LONGITUDE, a.LATITUDE,
+         b.LONGITUDE AS plon, b.LATITUDE AS plat
+  FROM cf a JOIN cf b ON a.TIME BETWEEN b.TIME - 60 AND b.TIME + 60
+   AND abs(a.LATITUDE - b.LATITUDE) < 0.001 AND a.TERMINALNO <> b.TERMINALNO)
+SELECT TERMINALNO, count(DISTINCT other) AS drivers_met
+FROM (SELECT DISTINCT TERMINALNO FROM fixes_city)
+LEFT JOIN (SELECT TERMINALNO, other FROM cp WHERE 1000 * {_HAVERSINE} <= 100) USING (TERMINALNO)
+GROUP BY TERMINALNO"""
+
+
+def _filled(column: str) -> str:
+    age = f"TIME - last_value(CASE WHEN {column} IS NOT NULL THEN TIME END IGNORE NULLS) OVER w"
+    value = f"last_value({column} IGNORE NULLS) OVER w"
+    return (f"CASE WHEN {age} <= 300 THEN {value} END AS {column}, "
+            f"CASE WHEN {age} <= 300 THEN {age} END AS {column.lower()}_age")
+
+
+FILLED_READINGS_SQL = _with(_FIXES, _DEDUP) + f"""
+SELECT split, TERMINALNO, TIME, {_filled("HEIGHT")}, {_filled("SPEED")}
+FROM dd WINDOW w AS (PARTITION BY split, TERMINALNO ORDER BY TIME)"""
+
+RECENT_SPEED_SQL = _with(_FIXES, _DEDUP) + """
+SELECT split, TERMINALNO, TIME, count(SPEED) OVER w AS readings, avg(SPEED) OVER w AS mean_speed,
+       max(SPEED) OVER w AS max_speed
+FROM dd WINDOW w AS (PARTITION BY split, TERMINALNO ORDER BY TIME RANGE BETWEEN 300 PRECEDING AND CURRENT ROW)"""
+
+ACTIVITY_SUBTOTALS_SQL = _with(_FIXES) + f"""
+, pe AS (
+  SELECT unnest([split, 'all']) AS split, split AS origin, TERMINALNO, t FROM (
+    SELECT *, {_LOCAL} AS t FROM fx)),
+pp AS (
+  SELECT split, origin, TERMINALNO, unnest(['all', strftime(t, '%Y%m'), strftime(t, '%Y%m%d'),
+         strftime(t, '%Y%m%d%H')]) AS period FROM pe)
+SELECT split, period, count(*) AS fixes, count(DISTINCT (origin, TERMINALNO)) AS drivers
+FROM pp GROUP BY split, period"""
+
+LONGEST_TRIPS_PER_DAY_SQL = _with(_FIXES, _DEDUP, _GAPS) + f"""
+, lt AS (
+  SELECT split, TERMINALNO, TRIP_ID, min(TIME) AS TIME,
+         CAST(sum(CASE WHEN gap >= 1200 THEN 0 ELSE gap END) AS BIGINT) AS driven_seconds
+  FROM gp GROUP BY split, TERMINALNO, TRIP_ID)
+SELECT * FROM (
+  SELECT date_key, rank() OVER (PARTITION BY date_key ORDER BY driven_seconds DESC) AS place,
+         split, TERMINALNO, TRIP_ID, driven_seconds
+  FROM (SELECT *, CAST(strftime({_LOCAL}, '%Y%m%d') AS INTEGER) AS date_key FROM lt)
+  WHERE driven_seconds > 0)
+WHERE place <= 10"""
+
+
+
 def by_name() -> dict[str, str]:
     """Reference SQL keyed by the batch job it states."""
     out = {}

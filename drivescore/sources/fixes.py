@@ -35,6 +35,7 @@ class FixTables:
     test: str
     uploads: str | None = None
     settings: str | None = None
+    city: str | None = None
 
     @classmethod
     def in_folder(cls, folder: str) -> "FixTables":
@@ -43,7 +44,8 @@ class FixTables:
         return cls(train=f"{folder}/fixes_train.parquet",
                    test=f"{folder}/fixes_test.parquet",
                    uploads=f"{folder}/upload_lines.parquet",
-                   settings=f"{folder}/boost_settings.parquet")
+                   settings=f"{folder}/boost_settings.parquet",
+                   city=f"{folder}/fixes_city.parquet")
 
 
 def nan_to_null(c: str) -> Column:

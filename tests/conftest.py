@@ -9,7 +9,7 @@ import pytest
 
 from drivescore.session import build_session
 
-TABLES = ["fixes_train", "fixes_test", "upload_lines", "boost_settings"]
+TABLES = ["fixes_train", "fixes_test", "fixes_city", "upload_lines", "boost_settings"]
 
 
 def data_root() -> str:
