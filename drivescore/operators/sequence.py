@@ -16,10 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from drivescore.session import checkpointed
+
 # Width of the time buckets in seconds.  Smaller buckets spread a hot series
 # over more tasks; the boundary table grows with the number of buckets.
 DEFAULT_BUCKET_SECONDS = 3600
 
+# monotonically_increasing_id() has the partition's number above these bits.
+_RANGE_BITS = 33
+
 _BUCKET = "_bucket"
 _RN = "_rn"
 
@@ -130,3 +135,26 @@ def rank_by_hash(df: DataFrame, groups: Sequence[str], key: str, ties: Sequence[
     same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in part]
     return placed.join(offsets, same).select(
         *df.columns, (F.col("_before") + F.col(_RN) - 1).alias(out))
+
+
+def with_folds(df: DataFrame, order: Sequence[str], folds: int, out: str = "fold") -> DataFrame:
+    """Add ``out``: which of ``folds`` runs of nearly equal length, in ``order``, a row is in.
+
+    The table is sorted in ranges and stored.  Spark's row ids then tell a
+    row's range and its place there; the ranges' sizes, one row each, give the
+    place in the whole table.
+    """
+    ids = checkpointed(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    ids = ids.withColumn("_range", F.shiftright("_id", _RANGE_BITS))
+    sizes = {r[0]: r[1] for r in ids.groupBy("_range").count().collect()}
+    before, n = {}, 0
+    for part in sorted(sizes):
+        before[part], n = n, n + sizes[part]
+    starts = df.sparkSession.createDataFrame(list(before.items()) or [(0, 0)], "_range long, _before long")
+    place = F.col("_before") + F.col("_id").bitwiseAND(F.lit((1 << _RANGE_BITS) - 1))
+    # The first n % folds runs have one row more than the others.
+    size, longer = divmod(n, folds)
+    edge = longer * (size + 1)
+    fold = F.when(place < edge, F.floor(place / (size + 1))).otherwise(
+        longer + F.floor((place - edge) / max(size, 1)))
+    return ids.join(F.broadcast(starts), "_range").withColumn(out, fold).select(*df.columns, out)

@@ -1,6 +1,7 @@
 """Label preparation and the early-stopping rule, on small made-up tables."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -8,7 +9,9 @@ import pytest
 
 from drivescore.operators.labels import boxcox_lambda, with_holdout
 from drivescore.operators import boosting
-from drivescore.plans import scoring
+from drivescore.operators.sequence import with_folds
+from drivescore.plans import model, scoring
+from drivescore.sources.settings import BoostPreset
 from tests.conftest import data_dir
 
 
@@ -80,6 +83,38 @@ def test_trees_keep_their_leaf_and_depth_limits():
         assert depth < 0 or trees.depth <= depth
 
 
+def _labelled(spark, n: int = 1500):
+    x, y = _made_up_rows(n)
+    rows = [(i, float(v), float(v), i % 4 == 0, *map(float, f)) for i, (v, f) in
+            enumerate(zip(y, np.nan_to_num(x, nan=0.5), strict=True))]
+    return spark.createDataFrame(rows, "TERMINALNO long, Y double, target double, holdout boolean, "
+                                       "a double, b double, c double")
+
+
+def test_losses_cover_all_held_out_rows_beyond_the_fitting_limit(spark):
+    table = with_folds(_labelled(spark), ["TERMINALNO"], 5)
+    rows = model.labelled_rows(table, ["a", "b", "c"], limit=300)
+    assert 200 < len(rows.y) < 400
+    preset = BoostPreset(1, "small", 4, -1, 0.1, 60, 5, None)
+    jobs = [model.FitJob(preset), model.FitJob(replace(preset, patience=None), 3)]
+    everyone = table.toPandas()
+    for job, fitted in zip(jobs, model.run_fits(spark, rows, jobs), strict=True):
+        held = everyone[everyone["holdout"] if job.fold is None else everyone["fold"] == 3]
+        x, y = held[["a", "b", "c"]].to_numpy(), held["target"].to_numpy()
+        assert len(y) > len(rows.y) * 0.9 - 50
+        kept = len(fitted.trees.roots)
+        assert np.mean((fitted.trees.predict(x) - y) ** 2) == pytest.approx(fitted.curve[kept - 1])
+        assert fitted.variance == pytest.approx(y.var())
+        assert kept == (fitted.best_round if job.fold is None else 60)
+
+
+@pytest.mark.parametrize("n", [0, 3, 5, 23])
+def test_folds_are_contiguous_and_even(spark, n):
+    table = spark.range(n).selectExpr(f"{n} - id AS k").repartition(4)
+    got = [r["fold"] for r in with_folds(table, ["k"], 5).orderBy("k").collect()]
+    assert got == [i for i, part in enumerate(np.array_split(np.arange(n), 5)) for _ in part]
+
+
 MODEL_JOBS = ["fit_with_early_stopping", "actual_vs_predicted", "feature_importance",
               "score_drivers", "score_drivers_v2", "score_drivers_v3", "explore_fit",
               "grid_search_cv", "tune_grid_refit", "driver_risk_profile", "training_table"]
