@@ -14,7 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every round hangs each node's neighbours on the smallest node it knows,
     first the larger neighbours, then the smaller ones, until only stars
     remain.  A round never holds a node's neighbours together: the smallest is
-    an aggregate, and the links meet it in a join that can split a hot node.
+    an aggregate, stored before the links meet it, so that Spark can split a hot
+    node's links in the join.
     Links from a node to itself and repeated links are ignored.
     """
     links = checkpointed(links.filter("a <> b")
@@ -28,10 +29,10 @@ def connected_components(links: DataFrame) -> DataFrame:
                     .union(links.select("b", "b").distinct()))
         before = seen
         both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        large = (both.filter("b > a").join(least, "a")
-                 .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
-        least = large.groupBy("a").agg(F.min("b").alias("least"))
+        least = checkpointed(both.groupBy("a").agg(F.least("a", F.min("b")).alias("least")))
+        large = checkpointed(both.filter("b > a").join(least, "a")
+                             .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
+        least = checkpointed(large.groupBy("a").agg(F.min("b").alias("least")))
         links = checkpointed(
             large.join(least, "a").filter("b <> least").select(F.col("b").alias("a"), "least")
             .union(least).distinct().toDF("a", "b"))

@@ -96,8 +96,9 @@ def exact_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     named = known.drop("keys").join(identify(known.select("row", "keys")), "row")
     best = F.min_by(F.struct("doc_id", "row"),
                     F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id", "row"))
-    groups = named.groupBy("level", "name").agg(best.alias("best"),
-                                                F.count(F.lit(1)).alias("group_size"))
+    # Stored, as Spark splits a group's rows in a join only if both sides are exchanged for it.
+    groups = checkpointed(named.groupBy("level", "name").agg(
+        best.alias("best"), F.count(F.lit(1)).alias("group_size")))
     return named.join(groups, ["level", "name"]).select(
         "row", "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256")

@@ -30,6 +30,7 @@ LANGUAGE_HELD_OUT = 2
 QUALITY_FOLDS = 5
 QUALITY_HELD_OUT = 0
 GOOD_SCORE = 0.3
+UNKNOWN_SCORE = 0.5
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 16
 RESAMPLED_PERCENT = 10
@@ -110,7 +111,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, with a fifth held out from training.
 
-    Without any labelled document the scores are NULL.
+    Without any labelled document nothing is known, and all score 0.5.
     """
     docs = documents(spark, data_dir)
     labels = (spark.read.parquet(f"{data_dir}/labels.parquet")
@@ -118,7 +119,7 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         score = quality.quality_of(quality.train(docs, labels), "text")
     except NothingLabelled:
-        score = F.lit(None).cast("double")
+        score = F.lit(UNKNOWN_SCORE)
     held_out = F.coalesce(fold("doc_id", QUALITY_FOLDS) == QUALITY_HELD_OUT, F.lit(False))
     scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))

@@ -9,12 +9,12 @@ positives are taken off, and the language with most hits left is the answer.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +32,7 @@ SLOTS_PER_GRAM = 16
 LOOKUPS = 3
 
 _GRAM = 4
-_OTHER = re.compile(r"[\W\d_]+")
+_OTHER = regex.compile(r"\P{L}+")
 
 
 def grams(text: str | None) -> np.ndarray:

@@ -53,7 +53,9 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
     total = int(sizes @ counts)
     if budget >= total:
         return counts.copy()
-    picked = counts * max(0, budget - KNAPSACK_WORDS) // total
+    # Python's integers: a length's count times the budget may need more than 64 bits.
+    share = max(0, budget - KNAPSACK_WORDS)
+    picked = np.array([int(n) * share // total for n in counts], np.int64)
     gap = budget - int(sizes @ picked)
     for i in np.argsort(-sizes):
         if sizes[i] and gap > KNAPSACK_WORDS:

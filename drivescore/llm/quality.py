@@ -22,6 +22,7 @@ from drivescore.llm.text import NothingLabelled
 
 # Labelled documents that the model learns from, chosen by hash.
 TRAINING_DOCUMENTS = 6000
+TRAINING_CHARS = 20_000
 STEPS = 300
 STEP_SIZE = 0.05
 PENALTY = 1e-4
@@ -152,13 +153,15 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
 
     About ``documents`` labels at most are used, chosen by a hash of the id.
     They are few enough to go to every task, so the texts stay in place; the
-    driver holds the features of their lines.  Without a labelled text a
+    driver holds the features of their lines.  Texts of more than
+    ``TRAINING_CHARS`` characters are scored, but not learned from.  Without a labelled text a
     ``NothingLabelled`` error says so.
     """
     known = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).alias("label")).dropna()
     share = min(1.0, documents / max(1, known.count()))
     chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).dropna()
+            .filter(F.length("text") <= TRAINING_CHARS)
             .join(F.broadcast(chosen), "doc_id").select("text", "label"))
 
     def looks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -130,8 +130,9 @@ def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     groups = connected_components(close_links(prints, radius))
     joined = prints.join(groups, prints["print"] == groups["node"], "left").select(
         "print", "first", F.coalesce("component", "print").alias("component"))
-    best = joined.groupBy("component").agg(F.min("first").alias("best"))
-    by_print = joined.join(best, "component").select("print", "best")
+    # Stored, as Spark splits a group's rows in a join only if both sides are exchanged for it.
+    best = checkpointed(joined.groupBy("component").agg(F.min("first").alias("best")))
+    by_print = checkpointed(joined.join(best, "component").select("print", "best"))
     return rows.join(by_print, "print").select(
         "row", "doc_id", "print", F.col("best.doc_id").alias("component_id"),
         (F.col("row") == F.col("best.row")).alias("kept"))

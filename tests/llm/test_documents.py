@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from itertools import islice
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -226,7 +227,7 @@ def test_language_is_learned_from_labelled_rows(spark):
     for name in syllables:
         predicted, score = filters.predict(text(name) + " 12 %%")
         assert predicted == name and 0.8 < score <= 1
-    assert filters.predict(None) == filters.predict("12 % _") == ("und", 0.0)
+    assert filters.predict(None) == filters.predict("12 % _") == filters.predict("½ ①") == ("und", 0.0)
     assert filters.predict("a")[0] in syllables
     with pytest.raises(ValueError):
         language.train(spark.createDataFrame([(None, "xx")], "text string, lang string"))
@@ -250,6 +251,76 @@ def test_budget_is_met_exactly_where_lengths_allow():
     assert np.array([10, 20]) @ mixing.fit_budget(np.array([10, 20]), np.array([3, 3]), 57) == 50
 
 
+def test_budget_of_a_source_of_a_trillion_words():
+    sizes = np.array([100, 300, 1000, 5000])
+    counts = np.array([4_000_000_000, 2_000_000_000, 800_000_000, 100_000_000])
+    total = int(sizes @ counts)
+    assert total > 2e12
+    for percent in (30, 60):
+        budget = total * percent // 100 + 100
+        picked = mixing.fit_budget(sizes, counts, budget)
+        assert int(sizes @ picked) == budget // 100 * 100
+        assert (abs(picked / counts - percent / 100) < 1e-6).all()
+
+
+@pytest.fixture()
+def small_partitions(spark):
+    """Settings under which Spark splits a join's partitions that are large next to a few kilobytes."""
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "20",
+             "spark.sql.adaptive.coalescePartitions.enabled": "false",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k"}
+    before = {k: spark.conf.get(k) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("group", [exact_dedup.exact_groups, simhash.near_groups])
+def test_a_large_group_is_split_between_tasks(spark, tmp_path, small_partitions, group):
+    docs = stored(spark, tmp_path, ["same text"] * 6000 + [f"text {i}" for i in range(300)])
+    docs = docs.repartition(40)
+    docs.write.parquet(str(tmp_path / "spread"))
+    groups = group(spark.read.parquet(str(tmp_path / "spread")))
+    assert groups.filter("kept").count() == 301
+    groups.collect()
+    assert "skew=true" in groups._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pipeline_keeps_all_columns_of_a_labelled_corpus(spark, tmp_path):
+    """Texts of two made-up languages with exact and near copies, and columns of clashing names."""
+    rng = random.Random(9)
+    words = {"xx": [f"{a}{b}o" for a in "bdfgk" for b in "aeiu"], "yy": [f"{a}{b}sh" for a in "lmnrt" for b in "aeiu"]}
+    rows = []
+    for i in range(200):
+        lang = "xx" if i % 2 else "yy"
+        rows.append((i, " ".join(rng.choices(words[lang], k=400)), lang, "ab"[i % 2], i))
+    exact = [(200 + i, rows[i][1] + " ", rows[i][2], rows[i][3], i) for i in range(20)]
+    near = [(300 + i, rows[i][1] + " end", rows[i][2], rows[i][3], i) for i in range(20, 30)]
+    junk = [(400 + i, t, None, "a", i) for i, t in enumerate(["12 ½", "", None])]
+    names = ["row", "copies", "found", "_row", "_copies", "Row_"]
+    schema = "doc_id long, text string, lang string, source string, n long"
+    docs = spark.createDataFrame(rows + exact + near + junk, schema).select(
+        "*", *[F.concat(F.lit(n), "n").alias(n) for n in names])
+    folder = str(tmp_path / "corpus")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    docs, kept = spark.read.parquet(f"{folder}/documents.parquet"), []
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        columns = docs.columns
+        stage(spark, docs, folder).write.parquet(f"{folder}/{number}")
+        docs = spark.read.parquet(f"{folder}/{number}")
+        assert docs.columns == columns
+        assert docs.filter(" or ".join(f"{n} <> concat('{n}', n)" for n in names)).count() == 0
+        kept.append({r["doc_id"] for r in docs.select("doc_id").collect()})
+    known, distinct, apart, _ = kept
+    assert known == {r[0] for r in rows + exact + near}
+    assert len(distinct) == 210 and len(distinct & {r[0] for r in rows + near}) == 190
+    assert {r[0] for r in rows[30:]} <= apart <= distinct
+    assert corpus_pipeline.run(spark, folder).count() > 0
+
+
 def test_mix_takes_each_source_to_its_target(spark, tmp_path):
     texts = ["word " * (i % 23) for i in range(300)]
     sources = [None if i % 10 == 0 else "abc"[min(i % 10 // 4, 2)] for i in range(300)]
@@ -347,6 +418,6 @@ def test_jobs_that_learn_run_without_labelled_documents(spark, tmp_path, texts):
     languages = jobs.identify_languages(spark, str(tmp_path)).collect()
     assert [(r["lang_pred"], r["score"]) for r in languages] == [("und", 0.0)] * len(texts)
     scores = jobs.score_quality(spark, str(tmp_path)).collect()
-    assert [(r["score"], r["predicted"]) for r in scores] == [(None, None)] * len(texts)
+    assert [(r["score"], r["predicted"]) for r in scores] == [(0.5, 1)] * len(texts)
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r["text"] for r in packed} == set(texts[:1])
