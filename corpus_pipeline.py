@@ -17,10 +17,18 @@ from drivescore.session import run_dir
 MIN_LANGUAGE_SCORE = 0.2
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, or with underscores before it a name that no column has, whatever its case."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def _with_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The documents that ``decisions`` (row, ...) names, by their place in the stored table."""
-    return number_rows(docs, "_row").join(
-        decisions.withColumnRenamed("row", "_row"), "_row").drop("_row")
+    row = _unused(docs, "row")
+    return number_rows(docs, row).join(decisions.withColumnRenamed("row", row), row).drop(row)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,10 +40,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
         filters = language.train(docs)
     except NothingLabelled:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = language.language_of(filters, "text")
-    return (docs.withColumn("_language", found)
-            .filter((F.col("_language.lang_pred") != language.UNDETERMINED)
-                    & (F.col("_language.score") >= MIN_LANGUAGE_SCORE)).drop("_language"))
+    name = _unused(docs, "found")
+    found = docs.withColumn(name, language.language_of(filters, "text"))
+    return found.filter((F.col(f"{name}.lang_pred") != language.UNDETERMINED)
+                        & (F.col(f"{name}.score") >= MIN_LANGUAGE_SCORE)).drop(name)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,10 +58,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each source's documents to its weight; a document may come up to three times."""
+    copies = _unused(docs, "copies")
     mixed = mixing.mix_sources(docs, jobs.SOURCE_WEIGHTS).filter("copies > 0")
-    repeated = _with_decisions(docs, mixed.select("row", F.col("copies").alias("_copies")))
-    return (repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-            .drop("_copy", "_copies"))
+    repeated = _with_decisions(docs, mixed.select("row", F.col("copies").alias(copies)))
+    each = F.explode(F.sequence(F.lit(1), F.col(copies).cast("int")))
+    return repeated.withColumn(copies, each).drop(copies)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
