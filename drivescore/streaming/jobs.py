@@ -56,8 +56,8 @@ def read_fix_stream(spark: SparkSession, source: str, split: str = TRAIN,
     return raw.select(F.lit(split).alias("split"), *cols, seq.alias(UPLOAD_SEQ))
 
 
-def _start(df: DataFrame, paths: StreamPaths, handler, available_now: bool,
-           output_mode: str = "append") -> StreamingQuery:
+def start_stream(df: DataFrame, paths: StreamPaths, handler, available_now: bool,
+                 output_mode: str = "append") -> StreamingQuery:
     writer = (df.writeStream.outputMode(output_mode)
               .option("checkpointLocation", paths.checkpoint).foreachBatch(handler))
     writer = writer.trigger(availableNow=True) if available_now else \
@@ -79,8 +79,8 @@ def start_dedup(spark: SparkSession, source: str, paths: StreamPaths,
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.append(batch, batch_id)
 
-    return _start(read_fix_stream(spark, source, TRAIN, files_per_batch), paths, handle,
-                  available_now)
+    return start_stream(read_fix_stream(spark, source, TRAIN, files_per_batch), paths, handle,
+                        available_now)
 
 
 # Driving sessions, kept up to date around the rows that arrive ------------------------
@@ -108,8 +108,8 @@ def _start_sessions(spark: SparkSession, source: str, paths: StreamPaths, name:
         current = pieces.read(s).join(new.select(*KEY).distinct(), KEY, "left_semi")
         result.write(summarise(driving_sessions(current)), batch_id)
 
-    return _start(read_fix_stream(spark, source, TRAIN, files_per_batch), paths, handle,
-                  available_now)
+    return start_stream(read_fix_stream(spark, source, TRAIN, files_per_batch), paths, handle,
+                        available_now)
 
 
 def start_driving_time(spark: SparkSession, source: str, paths: StreamPaths,
@@ -155,7 +155,7 @@ def start_latest_position(spark: SparkSession, sources: dict[str, str], paths: S
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.write(batch, batch_id)
 
-    return _start(latest_positions(fixes), paths, handle, available_now, "update")
+    return start_stream(latest_positions(fixes), paths, handle, available_now, "update")
 
 
 def hourly_counts(fixes: DataFrame) -> DataFrame:
@@ -174,7 +174,7 @@ def start_hourly_counts(spark: SparkSession, source: str, paths: StreamPaths,
         table.write(batch, batch_id)
 
     fixes = read_fix_stream(spark, source, TRAIN, files_per_batch)
-    return _start(hourly_counts(fixes), paths, handle, available_now, "update")
+    return start_stream(hourly_counts(fixes), paths, handle, available_now, "update")
 
 
 # Upload ingest -------------------------------------------------------------------------
@@ -214,7 +214,7 @@ def start_ingest(spark: SparkSession, source: str, paths: StreamPaths,
         waiting.write(marker, batch_id)
         c.unpersist()
 
-    return _start(lines, paths, handle, available_now)
+    return start_stream(lines, paths, handle, available_now)
 
 
 def read_ingested(spark: SparkSession, paths: StreamPaths) -> tuple[DataFrame, DataFrame]:

@@ -1,14 +1,16 @@
 """Streams that are stopped and started again end where the batch jobs do."""
 
+import math
 import os
 
 import duckdb
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from drivescore.plans import reports
 from drivescore.schema import KEY
-from drivescore.streaming import jobs
+from drivescore.streaming import alerts, jobs
 from drivescore.streaming.tables import VersionedTable
 from tests.conftest import assert_same_rows, data_dir
 
@@ -116,3 +118,58 @@ def test_lines_wait_for_their_header(spark, tmp_path):
     got, bad = jobs.read_ingested(spark, paths)
     assert_same_rows(got.select(*want.columns).toPandas(), want.toPandas())
     assert bad.count() == bad.select("upload_file", "line_no").distinct().count() > 0
+
+
+def by_driver(table):
+    """(driver, [(time, speed)]) in upload order."""
+    rows = {}
+    for driver, time, speed in zip(*(table[c].to_pylist() for c in ("TERMINALNO", "TIME", "SPEED")),
+                                   strict=True):
+        rows.setdefault(driver, []).append((time, speed))
+    return rows.items()
+
+
+def test_one_alert_for_each_minute_above_the_limit(spark, tmp_path, fixes):
+    want = []
+    for driver, rows in by_driver(fixes["train"]):
+        run, last = [], None
+        for time, speed in rows:
+            if speed is None or math.isnan(speed) or (last is not None and time <= last):
+                continue
+            if speed <= 80 or (run and time - last >= 1200):
+                run = []
+            if speed > 80:
+                before, run = run, [*run, time]
+                if time - run[0] >= 60 and before[-1] - run[0] < 60:
+                    want.append((driver, run[0], time, speed))
+            last = time
+    paths = replay(spark, tmp_path, lambda f, p: alerts.start_speed_alerts(spark, f["train"], p),
+                   {"train": fixes["train"]})
+    got = alerts.read_alerts(spark, paths).toPandas()
+    assert want
+    assert_same_rows(got, pd.DataFrame(want, columns=got.columns))
+
+
+def test_sessions_are_given_once_when_closed(spark, tmp_path, fixes):
+    want, too_late = [], {}
+    for driver, rows in by_driver(fixes["train"]):
+        last, times = -math.inf, set()
+        for time, _ in rows:
+            if time < last - 3600:
+                too_late[driver] = too_late.get(driver, 0) + 1
+            else:
+                times.add(time)
+            last = max(last, time)
+        sessions = []
+        for time in sorted(times):
+            if not sessions or time - sessions[-1][-1] >= 1200:
+                sessions.append([])
+            sessions[-1].append(time)
+        want += [(driver, s[0], s[-1], len(s)) for s in sessions if last >= s[-1] + 4800]
+    paths = replay(spark, tmp_path, lambda f, p: alerts.start_closed_sessions(spark, f["train"], p),
+                   {"train": fixes["train"]})
+    got, late = alerts.read_closed_sessions(spark, paths)
+    got = got.toPandas()
+    assert want and too_late
+    assert_same_rows(got, pd.DataFrame(want, columns=got.columns))
+    assert {r["TERMINALNO"]: r["fixes"] for r in late.collect()} == too_late
