@@ -1,25 +1,27 @@
 """Label preparation: distinct labels, floor, Box-Cox, min-max, seeded hold-out.
 
 The Box-Cox parameter is found by maximum likelihood with a distributed grid
-search: labels are first reduced to (value, count), each distinct value is
-paired with every point of a small grid of lambdas, and one grouped aggregate
-per refinement level gives the log-likelihood of every point.  Only the best
-point of each level reaches the Spark driver.
+search: labels are first reduced to (value, count), and one aggregate per
+refinement level holds the sums for every point of a small grid of lambdas.
+Only these sums reach the Spark driver.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drivescore.operators.sequence import rank_by_hash
-from drivescore.operators.statistics import grouped_median
 
 # Labels at or below zero are raised to this floor before the log transform.
 LABEL_FLOOR = 1e-5
 # Seed and share of the validation hold-out.
 HOLDOUT_SEED = 42
 HOLDOUT_FRACTION = 0.2
+# Accuracy of the quantiles that bracket an exact median.
+MEDIAN_ACCURACY = 10_000
 
 
 def driver_labels(train: DataFrame) -> DataFrame:
@@ -37,60 +39,55 @@ def boxcox(y: Column, lam: Column) -> Column:
     return F.when(lam == 0, F.log(y)).otherwise(F.expm1(lam * F.log(y)) / lam)
 
 
-def _grid_loglik(weighted: DataFrame, grid: list[float]) -> DataFrame:
-    lam = F.explode(F.array(*[F.lit(float(v)) for v in grid])).alias("lam")
-    rows = weighted.select("y", "w", lam).withColumn("t", boxcox(F.col("y"), F.col("lam")))
-    w, t = F.col("w").cast("double"), F.col("t")
-    agg = rows.groupBy("lam").agg(
-        F.sum(w).alias("n"), F.sum(w * F.log("y")).alias("sum_log"),
-        F.sum(w * t).alias("s1"), F.sum(w * t * t).alias("s2"))
-    mean = F.col("s1") / F.col("n")
-    var = F.col("s2") / F.col("n") - mean * mean
-    loglik = (F.col("lam") - 1) * F.col("sum_log") - F.col("n") / 2 * F.log(var)
-    return agg.select("lam", "n", loglik.alias("log_likelihood"))
-
-
-def boxcox_lambda(y_floored: DataFrame, column: str = "y_floored", lo: float = -5.0,
-                  hi: float = 5.0) -> tuple[float, int, float]:
+def boxcox_lambda(y_floored: DataFrame, column: str = "y_floored") -> tuple[float, int, float]:
     """Maximum-likelihood Box-Cox lambda of a positive column; returns (lambda, n, L).
 
-    A grid over [lo, hi] in steps of 0.1 is moved outward while the best
-    point lies on its edge (the search is unbounded), then refined around the
-    best point in steps of 0.001 and 0.00001.  Raises ValueError when all
-    values are equal, where the likelihood has no maximum.
+    The log-likelihood is concave in lambda.  A grid of 11 points is moved
+    outward while its best point lies on an edge, so the search is unbounded.
+    The peak of the parabola through the best point and its neighbours is the
+    centre of the next, finer grid, and in the end the result.  Raises
+    ValueError when all values are equal, where the likelihood has no maximum.
     """
     weighted = y_floored.groupBy(F.col(column).alias("y")).agg(F.count(F.lit(1)).alias("w"))
     weighted = weighted.cache()
     try:
         if weighted.limit(2).count() < 2:
             raise ValueError("Box-Cox needs at least two distinct label values")
-        step = 0.1
-        grid = [lo + i * step for i in range(int(round((hi - lo) / step)) + 1)]
-        for _ in range(40):
-            best = _best(weighted, grid)
-            if best[0] <= grid[0] + 1e-12:
-                grid = [grid[0] - 5 + i * step for i in range(51)]
-            elif best[0] >= grid[-1] - 1e-12:
-                grid = [grid[-1] + i * step for i in range(51)]
-            else:
-                break
-        else:
-            raise ValueError(f"the Box-Cox likelihood still grows at lambda {best[0]}")
-        for fine in (0.001, 0.00001):
-            centre = best[0]
-            half = int(round(step / fine))
-            grid = [centre + (i - half) * fine for i in range(2 * half + 1)]
-            best = _best(weighted, grid)
-            step = fine
-        return best
+        lam = 0.0
+        for step in (1.0, 0.1, 0.002):
+            lam = _peak(weighted, lam, step)
+        n, found = _likelihoods(weighted, [lam])
+        return lam, n, found[lam]
     finally:
         weighted.unpersist()
 
 
-def _best(weighted: DataFrame, grid: list[float]) -> tuple[float, int, float]:
-    row = (_grid_loglik(weighted, grid).filter(~F.isnan("log_likelihood"))
-           .orderBy(F.col("log_likelihood").desc(), F.abs("lam")).first())
-    return float(row["lam"]), int(row["n"]), float(row["log_likelihood"])
+def _peak(weighted: DataFrame, centre: float, step: float) -> float:
+    for _ in range(40):
+        grid = [centre + i * step for i in range(-5, 6)]
+        found = _likelihoods(weighted, grid)[1]
+        best = max(found, key=lambda lam: (found[lam], -abs(lam)), default=grid[0])
+        if best not in (grid[0], grid[-1]):
+            at = grid.index(best)
+            left, right = (found.get(grid[i], -math.inf) for i in (at - 1, at + 1))
+            bend = left - 2 * found[best] + right
+            return best + step * (left - right) / (2 * bend) if -math.inf < bend < 0 else best
+        centre = best
+    raise ValueError(f"the Box-Cox likelihood still grows at lambda {centre}")
+
+
+def _likelihoods(weighted: DataFrame, grid: list[float]) -> tuple[int, dict[float, float]]:
+    """n, and the log-likelihood of each lambda that has a finite one, from one aggregate."""
+    w = F.col("w").cast("double")
+    each = [boxcox(F.col("y"), F.lit(lam)) for lam in grid]
+    n, logs, *sums = weighted.agg(F.sum("w"), F.sum(w * F.log("y")), *[F.sum(w * t) for t in each],
+                                  *[F.sum(w * t * t) for t in each]).first()
+    found = {}
+    for lam, s1, s2 in zip(grid, sums[:len(grid)], sums[len(grid):], strict=True):
+        var = s2 / n - (s1 / n) ** 2
+        if 0 < var < math.inf:
+            found[lam] = (lam - 1) * logs - n / 2 * math.log(var)
+    return n, found
 
 
 def transformed_labels(labels: DataFrame, lam: float, out: str = "target") -> DataFrame:
@@ -132,11 +129,23 @@ def with_holdout(rows: DataFrame, keys: list[str], fraction: float = HOLDOUT_FRA
             .drop("_place", "_order"))
 
 
-def exact_median(values: DataFrame, column: str) -> DataFrame:
-    """One row: the linearly interpolated median of ``column``."""
-    counts = (values.select(F.col(column).cast("double").alias("value")).dropna()
-              .withColumn("all", F.lit(True)))
-    return grouped_median(counts, ["all"]).select("median")
+def exact_median(values: DataFrame, column: str) -> float | None:
+    """The linearly interpolated median of ``column``; NULLs are skipped.
+
+    Approximate quantiles just below and above the middle bracket it.  Smaller
+    values are only counted, and the exact percentile is taken inside the
+    bracket, which holds a few of 10,000 values and, once each, their copies.
+    """
+    v = F.col(column).cast("double")
+    near = [0.5 - 2 / MEDIAN_ACCURACY, 0.5 + 2 / MEDIAN_ACCURACY]
+    bracket = values.agg(F.percentile_approx(v, near, MEDIAN_ACCURACY)).first()[0]
+    if bracket is None:
+        return None
+    low, high = bracket
+    n, below, inside = values.agg(F.count(v), F.count_if(v < low),
+                                  F.count_if(v.between(low, high))).first()
+    place = ((n - 1) / 2 - below) / max(inside - 1, 1)
+    return values.filter(v.between(low, high)).agg(F.percentile(v, place)).first()[0]
 
 
 def label_summary(train: DataFrame) -> DataFrame:
@@ -150,7 +159,7 @@ def label_summary(train: DataFrame) -> DataFrame:
                       F.min("Y").alias("y_min"), F.max("Y").alias("y_max"),
                       F.avg("Y").alias("y_mean"))
     d = drivers.first()
-    med = exact_median(pairs, "Y").first()["median"]
+    med = exact_median(pairs, "Y")
     return stats.select("label_rows", F.lit(d["drivers"]).cast("bigint").alias("drivers"),
                         F.lit(d["revised_drivers"]).cast("bigint").alias("revised_drivers"),
                         "non_positive", "y_min", "y_max", "y_mean",

@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from drivescore.functions.calendar import date_key
 from drivescore.functions.geo import haversine_km, planar_step
+from drivescore.operators.cleaning import first_rows
 from drivescore.operators.sequence import time_bucket, with_previous
 from drivescore.schema import DEFAULT_TZ, KEY, UPLOAD_SEQ
 
@@ -94,22 +95,60 @@ def without_positions(fixes: DataFrame) -> DataFrame:
     return fixes.withColumns({"LONGITUDE": F.lit(0.0), "LATITUDE": F.lit(0.0)})
 
 
-def path_length_by_minute(rows: DataFrame, keys: list[str] = KEY) -> DataFrame:
-    """The second notebook's path: rows ordered by minute, ties in upload order.
+def first_fix_totals(fixes: DataFrame, keys: list[str] = KEY, unit_seconds: int = MINUTE,
+                     threshold: float = BREAK_MINUTES) -> DataFrame:
+    """Per driver, over the first fix of each time: row statistics, driving time and path.
 
-    Each axis' change is 0 on the first row or when either value is missing.
-    """
-    minute = F.floor(F.col("TIME") / MINUTE)
-    ordered = rows.select(*keys, "TIME", UPLOAD_SEQ, "LONGITUDE", "LATITUDE",
-                          minute.alias("_minute"))
-    stepped = with_previous(ordered, keys, ["_minute", UPLOAD_SEQ], ["LONGITUDE", "LATITUDE"],
-                            bucket=F.floor(F.col("_minute") / 60))
-
-    def delta(c: str):
-        return F.coalesce(F.col(c) - F.col("prev_" + c), F.lit(0.0))
+    The path ``dis`` visits rows by minute, ties in upload order; an axis'
+    change is 0 on the first row or when either value is missing.  Columns:
+    trip_max, largest and smallest position, height and speed, heg_mean, sp_mean,
+    dri_time and dis.
 
-    step = planar_step(delta("LATITUDE"), delta("LONGITUDE"))
-    return stepped.groupBy(*keys).agg(F.sum(step).alias("dis"))
+    As in :func:`trip_totals`, fixes are exchanged once, by driver and hour,
+    and one row per driver and hour carries the last fix into the next hour.
+    """
+    part = [*keys, "_hour"]
+    rows = first_rows(fixes.withColumn("_hour", time_bucket()).repartition(*part), [*part, "TIME"])
+    at = F.struct(F.floor(F.col("TIME") / MINUTE).alias("minute"), UPLOAD_SEQ, "LATITUDE", "LONGITUDE")
+
+    def seconds(time: Column, earlier: Column):
+        gap = F.when(earlier["time"].isNotNull(), time - earlier["time"]).otherwise(F.lit(0))
+        return counted_seconds(unit_seconds, threshold, gap)
+
+    def step(to: Column, earlier: Column):
+        return planar_step(*[F.coalesce(to[c] - earlier[c], F.lit(0.0))
+                             for c in ("LATITUDE", "LONGITUDE")])
+
+    by_time = Window.partitionBy(*part).orderBy("TIME")
+    by_minute = Window.partitionBy(*part).orderBy("_at")
+    stepped = (rows.withColumn("_at", at)
+               .withColumn("_time_from", F.struct(F.lag("TIME").over(by_time).alias("time")))
+               .withColumn("_from", F.lag("_at").over(by_minute)))
+    means = {"heg_mean": "HEIGHT", "sp_mean": "SPEED"}
+    ranges = {"lon": "LONGITUDE", "lat": "LATITUDE", "heg": "HEIGHT", "sp": "SPEED"}
+    hourly = stepped.groupBy(*part).agg(
+        F.max("TRIP_ID").alias("trip_max"),
+        *[F.max(c).alias(f"{p}_max") for p, c in ranges.items()],
+        *[F.min(c).alias(f"{p}_min") for p, c in ranges.items()],
+        *[F.sum(c).alias(f"_sum_{m}") for m, c in means.items()],
+        *[F.count(c).alias(f"_n_{m}") for m, c in means.items()],
+        F.sum(seconds(F.col("TIME"), F.col("_time_from"))).alias("_seconds"),
+        F.sum(step(F.col("_at"), F.col("_from"))).alias("_length"),
+        F.min("TIME").alias("_start"), F.struct(F.max("TIME").alias("time")).alias("_end"),
+        F.min("_at").alias("_first"), F.max("_at").alias("_last"))
+    by_hour = Window.partitionBy(*keys).orderBy("_hour")
+    joined = (hourly.withColumn("_time_from", F.lag("_end").over(by_hour))
+              .withColumn("_from", F.lag("_last").over(by_hour)))
+    zero = F.lit(0)
+    total = (F.coalesce("_seconds", zero)
+             + F.coalesce(seconds(F.col("_start"), F.col("_time_from")), zero))
+    return joined.groupBy(*keys).agg(
+        F.max("trip_max").alias("trip_max"),
+        *[F.max(f"{p}_max").alias(f"{p}_max") for p in ranges],
+        *[F.min(f"{p}_min").alias(f"{p}_min") for p in ranges],
+        *[F.try_divide(F.sum(f"_sum_{m}"), F.sum(f"_n_{m}")).alias(m) for m in means],
+        (F.sum(total).cast("double") / float(unit_seconds)).alias("dri_time"),
+        F.sum(F.col("_length") + step(F.col("_first"), F.col("_from"))).alias("dis"))
 
 
 def with_gaps(rows: DataFrame, keys: list[str] = KEY) -> DataFrame:

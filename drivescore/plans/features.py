@@ -19,12 +19,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drivescore.operators.cleaning import dedup_fixes
 from drivescore.operators.scaling import MinMaxBounds, min_max_scale
 from drivescore.operators.statistics import (call_state_aggs, distinct_value_stats,
                                              row_weighted_aggs, with_call_ratios, with_spans)
-from drivescore.operators.trajectory import (counted_seconds, driver_totals,
-                                             path_length_by_minute, per_trip, with_gaps)
+from drivescore.operators.trajectory import driver_totals, first_fix_totals, per_trip
 from drivescore.session import ensure_checkpoint_dir
 from drivescore.schema import (EXPLORE_FEATURES, FINAL_FEATURES, KEY, V2_FEATURES,
                                V3_FEATURES, V4_FEATURES)
@@ -48,13 +46,7 @@ def v3_unscaled(fixes: DataFrame) -> DataFrame:
 
 
 def v2_unscaled(fixes: DataFrame) -> DataFrame:
-    dedup = dedup_fixes(fixes)
-    gaps = with_gaps(dedup)
-    stats = gaps.groupBy(*KEY).agg(
-        F.max("TRIP_ID").alias("trip_max"), *row_weighted_aggs(),
-        (F.sum(counted_seconds(60, 20)).cast("double") / 60.0).alias("dri_time"))
-    blocks = with_spans(stats).join(path_length_by_minute(dedup), KEY, "left")
-    blocks = per_trip(blocks, "dri_time", "ave_dri_time")
+    blocks = per_trip(with_spans(first_fix_totals(fixes)), "dri_time", "ave_dri_time")
     return blocks.select(*KEY, *[F.col(c).cast("double").alias(c) for c in V2_FEATURES])
 
 

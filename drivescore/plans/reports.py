@@ -285,12 +285,13 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, data_dir: str, job: str, by_name: bool) -> DataFrame:
-    """Write the good lines as typed fixes and the bad ones with a reason; returns the fixes."""
-    from drivescore.sources.uploads import parse_uploads
-    good, bad = parse_uploads(_lines(spark, data_dir), by_name)
-    out_dir = output_dir(spark, job, data_dir)
-    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return replaced(good, f"{out_dir}/fixes")
+    """Write good lines as typed fixes and bad ones with a reason; returns the fixes.
+
+    Lines are parsed once, into one table in a folder per kind: ``kind=good`` and ``kind=bad``.
+    """
+    from drivescore.sources.uploads import classify, good_rows, write_outcomes
+    parsed = classify(_lines(spark, data_dir), by_name)
+    return good_rows(write_outcomes(parsed, f"{output_dir(spark, job, data_dir)}/lines"))
 
 
 def ingest_upload_csv(spark: SparkSession, data_dir: str) -> DataFrame:

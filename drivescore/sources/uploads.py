@@ -125,6 +125,18 @@ def parse_uploads(lines: DataFrame, by_name: bool = True) -> tuple[DataFrame, Da
     return good_rows(c), quarantine(c)
 
 
+def write_outcomes(classified: DataFrame, path: str) -> DataFrame:
+    """Good and bad lines stored under ``path``, a folder for each kind, and read back.
+
+    Only bad lines keep their text.  A rerun replaces both kinds together.
+    """
+    text = F.when(F.col("kind") == "bad", F.col("line")).alias("line")
+    kept = (classified.filter(F.col("kind").isin("good", "bad"))
+            .select("upload_file", "line_no", text, "reason", "split", *FIX_COLUMNS, "kind"))
+    kept.write.mode("overwrite").partitionBy("kind").parquet(path)
+    return classified.sparkSession.read.schema(kept.schema).parquet(path)
+
+
 def upload_file_audit(lines: DataFrame) -> DataFrame:
     """Per file: lines, header size, whether its columns are reordered, line outcomes."""
     c = classify(lines, by_name=True)

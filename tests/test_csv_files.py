@@ -34,6 +34,17 @@ def test_missing_tokens_are_null(spark, tmp_path):
     assert all(r["Y"] is None for r in rows)
 
 
+def test_only_chosen_columns_are_read(spark, tmp_path):
+    _write(tmp_path / "a.csv", ["TIME", "SPEED", "HEIGHT"],
+           [{"TIME": i, "SPEED": i / 2, "HEIGHT": "no number"} for i in range(3)])
+    rows = read_fix_csv(spark, str(tmp_path), TEST, ["SPEED", "TIME"])
+    assert rows.columns == ["split", "SPEED", "TIME", "upload_seq"]
+    assert [(r["TIME"], r["SPEED"]) for r in rows.orderBy("upload_seq").collect()] == [
+        (0, 0.0), (1, 0.5), (2, 1.0)]
+    with pytest.raises(ValueError, match="WIDTH"):
+        read_fix_csv(spark, str(tmp_path), TEST, ["WIDTH"])
+
+
 def test_header_without_a_needed_column_fails(spark, tmp_path):
     _write(tmp_path / "a.csv", FIX_COLUMNS[1:], [{}])
     with pytest.raises(ValueError, match="TERMINALNO"):

@@ -18,7 +18,8 @@ def test_job_equals_its_sql(spark, name, folder):
     assert_same_rows(got, duck(data_dir(folder)).sql(sql).df())
 
 
-@pytest.mark.parametrize("profile", [features.final_unscaled, features.v3_unscaled])
+@pytest.mark.parametrize("profile", [features.final_unscaled, features.v3_unscaled,
+                                     features.v2_unscaled])
 def test_profiles_read_each_table_at_most_twice(spark, profile):
     out = profile(read_fixes(spark, FixTables.in_folder(data_dir("sf0.01"))))
     out.collect()

@@ -4,10 +4,11 @@ import math
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from drivescore.operators.labels import boxcox_lambda, with_holdout
+from drivescore.operators.labels import boxcox_lambda, exact_median, with_holdout
 from drivescore.operators import boosting
 from drivescore.operators.sequence import with_folds
 from drivescore.plans import model, scoring
@@ -32,6 +33,25 @@ def test_boxcox_lambda_maximises_likelihood(spark):
     assert _loglik(y, lam) >= _loglik(y, brute) - 1e-6
 
 
+def test_boxcox_lambda_is_found_outside_the_first_grid(spark):
+    y = np.linspace(100, 101, 50) ** (1 / 30)
+    lam, n, likelihood = boxcox_lambda(spark.createDataFrame([(float(v),) for v in y], "y_floored double"))
+    assert n == 50 and lam > 5
+    near = [_loglik(y, lam + d) for d in (-0.5, 0, 0.5)]
+    assert max(near) == near[1] == pytest.approx(likelihood, rel=1e-6)
+
+
+@pytest.mark.parametrize("values", [
+    [], [None], [3.0], [1.0, 2.0], [0.0] * 70_000 + [float(i) for i in range(30_000)],
+    [float(i * 7919 % 100_003) for i in range(100_003)], [0.0] * 50_000 + [1.0] * 50_000])
+def test_median_is_exact(spark, values):
+    frame = pd.DataFrame({"v": pd.Series(values, dtype="float64")})
+    table = spark.createDataFrame(frame, "v double").selectExpr("nanvl(v, NULL) AS v")
+    known = [v for v in values if v is not None]
+    expected = float(np.median(known)) if known else None
+    assert exact_median(table.repartition(5), "v") == pytest.approx(expected)
+
+
 def test_boxcox_rejects_constant_labels(spark):
     df = spark.createDataFrame([(2.0,), (2.0,)], "y_floored double")
     with pytest.raises(ValueError):

@@ -5,7 +5,7 @@ import os
 import pandas as pd
 
 from drivescore.sources.sinks import write_submission
-from drivescore.sources.uploads import classify, parse_uploads
+from drivescore.sources.uploads import classify, good_rows, parse_uploads, quarantine, write_outcomes
 
 HEADER = "TERMINALNO,TIME,TRIP_ID,LONGITUDE,LATITUDE,DIRECTION,HEIGHT,SPEED,CALLSTATE,Y"
 
@@ -73,6 +73,16 @@ def test_positional_binding_ignores_header_names(spark):
     assert (row["TERMINALNO"], row["TIME"]) == (3000, 7)
 
 
+def test_stored_outcomes_equal_the_parsed_ones(spark, tmp_path):
+    lines = _lines(spark)
+    good, bad = parse_uploads(lines)
+    for _ in range(2):
+        stored = write_outcomes(classify(lines), str(tmp_path / "lines"))
+    assert sorted(good_rows(stored).collect(), key=str) == sorted(good.collect(), key=str)
+    assert sorted(quarantine(stored).collect(), key=str) == sorted(bad.collect(), key=str)
+    assert stored.filter("kind = 'good' AND line IS NOT NULL").count() == 0
+
+
 def test_submission_is_one_sorted_csv_and_reruns_replace(spark, tmp_path):
     scores = spark.createDataFrame([(i * 7 % 11, float(i)) for i in range(11)], "Id long, Pred double")
     out = str(tmp_path / "sub")
@@ -82,5 +92,7 @@ def test_submission_is_one_sorted_csv_and_reruns_replace(spark, tmp_path):
     assert text[0] == "Id,Pred"
     ids = [int(line.split(",")[0]) for line in text[1:]]
     assert ids == sorted(ids) and len(ids) == 11
+    (tmp_path / "sub" / "notes.txt").write_text("not written by the library")
     write_submission(scores.limit(3), out)
+    assert sorted(os.listdir(out)) == ["notes.txt", "test.csv"]
     assert len(open(path).read().splitlines()) == 4
