@@ -1,17 +1,19 @@
-"""Named jobs on places, recent readings, calendar periods and feature drift; each takes (spark, data_dir)."""
+"""Named jobs on places, recent readings, periods and likeness of drivers; each takes (spark, data_dir)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drivescore.operators import drift, periods, places, recent
+from drivescore.operators import drift, labels, neighbours, periods, places, recent
 from drivescore.plans import features
-from drivescore.schema import FINAL_FEATURES, TRAIN
+from drivescore.schema import FINAL_FEATURES, TEST, TRAIN
 from drivescore.session import output_dir, replaced
 from drivescore.sources.fixes import FixTables, read_fix_table, read_fixes
 
 CITY = "city"
+# Comparable labelled drivers given for each driver to score.
+SIMILAR_DRIVERS = 5
 
 
 def _fixes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +31,19 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.toDF("feature", "train_drivers", "test_drivers", "drift")
 
 
+def similar_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each driver to score, the labelled drivers nearest in the final features, with their labels."""
+    fixes = _fixes(spark, data_dir)
+    drivers = features.features_final(fixes).select(
+        "split", F.col("TERMINALNO").alias("id"), F.array(*FINAL_FEATURES).alias("values"))
+    found = neighbours.nearest_rows(drivers.filter(F.col("split") == TEST).drop("split"),
+                                    drivers.filter(F.col("split") == TRAIN).drop("split"), SIMILAR_DRIVERS)
+    mean_labels = (labels.driver_labels(fixes.filter(F.col("split") == TRAIN))
+                   .groupBy(F.col("TERMINALNO").alias("nearest_id")).agg(F.avg("Y").alias("mean_label")))
+    return found.join(mean_labels, "nearest_id", "left").select(
+        F.col("id").alias("Id"), "place", F.col("nearest_id").alias("similar_id"), "distance", "mean_label")
+
+
 def unrecorded_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.unrecorded_travel(_fixes(spark, data_dir))
 

@@ -548,6 +548,17 @@ SELECT feature, any_value(train_drivers) AS train_drivers, any_value(test_driver
             THEN max(abs(a / train_drivers - b / test_drivers)) END AS drift
 FROM fn LEFT JOIN fd USING (feature) GROUP BY feature"""
 
+SIMILAR_DRIVERS_SQL = _FINAL_CTES.rstrip() + ", fs AS (" + _scaled(_FINAL_COLUMNS, "fu") + """),
+ds AS (
+  SELECT t.TERMINALNO AS Id, r.TERMINALNO AS similar_id, round(sqrt(
+""" + " +\n".join(f"    CASE WHEN t.{c} IS NULL AND r.{c} IS NULL THEN 0 ELSE coalesce((t.{c} - r.{c}) ** 2, 1) END"
+                for c in _FINAL_COLUMNS) + """), 9) AS distance
+  FROM fs t, fs r WHERE t.split = 'test' AND r.split = 'train'),
+ml AS (SELECT TERMINALNO AS similar_id, avg(DISTINCT Y) AS mean_label FROM fx WHERE split = 'train' GROUP BY ALL)
+SELECT Id, CAST(row_number() OVER w AS INT) AS place, similar_id, distance, mean_label
+FROM ds JOIN ml USING (similar_id)
+WINDOW w AS (PARTITION BY Id ORDER BY distance, similar_id) QUALIFY row_number() OVER w <= 5"""
+
 _USABLE = """
 us AS (SELECT * FROM dd WHERE LONGITUDE BETWEEN -180 AND 180 AND LATITUDE BETWEEN -90 AND 90
                           AND NOT (LONGITUDE = 0 AND LATITUDE = 0))"""

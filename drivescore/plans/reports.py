@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from drivescore.operators import activity, approx, cleaning, labels, quality, statistics
 from drivescore.operators import trajectory
 from drivescore.plans import features
-from drivescore.schema import FINAL_FEATURES, FIX_COLUMNS, KEY, TEST, TRAIN
-from drivescore.session import case_sensitive, output_dir, replaced
+from drivescore.schema import FINAL_FEATURES, FIX_COLUMNS, KEY, TEST, TRAIN, UPLOAD_SEQ
+from drivescore.session import case_sensitive, output_dir, replaced, run_dir
 from drivescore.sources.fixes import FixTables, read_fix_table, read_fixes
+from drivescore.sources.store import FixStore
 
 
 def _fixes(spark: SparkSession, data_dir: str, nan_as_null: bool = True) -> DataFrame:
@@ -302,6 +303,18 @@ def ingest_upload_csv_positional(spark: SparkSession, data_dir: str) -> DataFram
     return _ingest(spark, data_dir, "ingest_upload_csv_positional", by_name=False)
 
 
+def update_fix_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fix history by local date, merge the uploads into it, and return what it holds.
+
+    Each run builds a store of its own.  Malformed lines are set aside as in ``ingest_upload_csv``.
+    """
+    store = FixStore(f"{run_dir(spark, 'update_fix_store')}/fixes")
+    store.merge(_fixes(spark, data_dir))
+    uploads = _ingest(spark, data_dir, "update_fix_store", by_name=True)
+    store.merge(uploads.withColumn(UPLOAD_SEQ, F.struct("upload_file", "line_no")))
+    return store.read(spark)
+
+
 def upload_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     from drivescore.sources.uploads import upload_file_audit as audit
     return audit(_lines(spark, data_dir))
