@@ -34,9 +34,10 @@ def edited(rng, words, edits):
     return out
 
 
-@pytest.mark.parametrize("frequent_at", [similar_texts.SAMPLE_TEXTS, 512])
+@pytest.mark.parametrize("frequent_at", [similar_texts.FREQUENT_TEXTS, 2])
 def test_groups_equal_comparison_of_all_pairs(spark, monkeypatch, frequent_at):
-    monkeypatch.setattr(similar_texts, "SAMPLE_TEXTS", frequent_at)
+    monkeypatch.setattr(similar_texts, "FREQUENT_TEXTS", frequent_at)
+    monkeypatch.setattr(similar_texts, "MIN_REPEATS", 2)
     monkeypatch.setattr(similar_texts, "RANGE_SHINGLES", 2000)  # several ranges
     rng = random.Random(5)
     vocabulary = [f"w{i}" for i in range(300)]
@@ -57,6 +58,25 @@ def test_groups_equal_comparison_of_all_pairs(spark, monkeypatch, frequent_at):
     assert 5 < len({g for _, g in want.values()}) < len(docs) - 40
 
 
+def test_numbers_of_texts_are_exact(spark):
+    most = similar_texts.FREQUENT_TEXTS
+    n = most + 5_000
+    texts = spark.range(n).selectExpr("id as row", """
+        concat('in every text ', id, if(id % 3 = 0, ' in each third text', ''), if(id % 500 = 0, ' but seldom this', ''))
+        as text""")
+    entries = similar_texts.shared_shingles(texts, 3, 1).selectExpr("explode(shared) as entry")
+    got = {r["shingle"]: (r["count"], r["texts"]) for r in entries.selectExpr(
+        f"entry & {(1 << 48) - 1} as shingle", "shiftright(entry, 48) as texts")
+        .groupBy("shingle", "texts").count().collect()}
+
+    def of(text):
+        return got[int(similar_texts.shingle_set(text)[0])]
+
+    assert of("in every text") == (n, most)
+    assert of("in each third") == (-(-n // 3), -(-n // 3))
+    assert of("but seldom this") == (-(-n // 500), -(-n // 500))
+
+
 def test_odd_rows(spark):
     assert similar_texts.similar_groups(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(None, "a b c d", 1), (7, "a b c d", 1), (7, "a b c d", 1), (None, None, 1)]
