@@ -1,9 +1,12 @@
 """Skew-safe ordered helpers equal their single-window or sorted forms."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from drivescore.operators import sequence, trajectory
 from drivescore.operators.sequence import rank_by_hash, time_bucket, with_previous
 from drivescore.operators.statistics import grouped_median
 
@@ -68,3 +71,13 @@ def test_grouped_median_equals_numpy(spark, partitions):
                 assert got[g] == pytest.approx(float(np.median(vals)), rel=1e-12)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+@pytest.mark.parametrize("job", [trajectory.trip_totals, trajectory.first_fix_totals])
+def test_more_fixes_are_dealt_to_more_tasks(spark, monkeypatch, capsys, job):
+    monkeypatch.setattr(sequence, "TASK_FIXES", 10)
+    fixes = spark.range(995).selectExpr(
+        "'train' as split", "id % 7 as TERMINALNO", "id * 60 as TIME", "1L as TRIP_ID", "1.0D as LONGITUDE",
+        "2.0D as LATITUDE", "3.0D as HEIGHT", "4.0D as SPEED", "id as upload_seq")
+    job(fixes).explain()
+    assert re.search(r"hashpartitioning\(.*_hour#\d+L?, 100\), REPARTITION_BY_NUM", capsys.readouterr().out)
