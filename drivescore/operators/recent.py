@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from drivescore.operators.cleaning import first_rows
-from drivescore.operators.sequence import DEFAULT_BUCKET_SECONDS, time_bucket
+from drivescore.operators.sequence import DEFAULT_BUCKET_SECONDS, dealt, time_bucket
 from drivescore.schema import KEY
 
 WINDOW_SECONDS = 300
@@ -28,7 +28,7 @@ def _with_guests(fixes: DataFrame, seconds: int) -> DataFrame:
     hour = time_bucket()
     until_next = (hour + 1) * DEFAULT_BUCKET_SECONDS - F.col("TIME")
     hours = F.when(until_next <= seconds, F.array(hour, hour + 1)).otherwise(F.array(hour))
-    return first_rows(fixes.withColumn(_HOUR, F.explode(hours)).repartition(*_PART), [*_PART, "TIME"])
+    return first_rows(dealt(fixes.withColumn(_HOUR, F.explode(hours)), _PART, fixes), [*_PART, "TIME"])
 
 
 def _hosts(fixes: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from drivescore.operators import sequence, trajectory
+from drivescore.operators import recent, sequence, trajectory
 from drivescore.operators.sequence import rank_by_hash, time_bucket, with_previous
 from drivescore.operators.statistics import grouped_median
 
@@ -73,7 +73,8 @@ def test_grouped_median_equals_numpy(spark, partitions):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
-@pytest.mark.parametrize("job", [trajectory.trip_totals, trajectory.first_fix_totals])
+@pytest.mark.parametrize("job", [trajectory.trip_totals, trajectory.first_fix_totals,
+                                 recent.filled_readings, recent.recent_speed])
 def test_more_fixes_are_dealt_to_more_tasks(spark, monkeypatch, capsys, job):
     monkeypatch.setattr(sequence, "TASK_FIXES", 10)
     fixes = spark.range(995).selectExpr(
