@@ -34,7 +34,9 @@ class StreamPaths:
 
 def file_sequence(path: Column) -> Column:
     """The number at the end of a file name (before its extension)."""
-    return F.regexp_extract(path, r"(\d+)(\.[A-Za-z0-9]+)*$", 1).cast("long")
+    # Searched in the whole path, every digit of its folders would cost a try for each row.
+    name = F.substring_index(path, "/", -1)
+    return F.regexp_extract(name, r"(\d+)(\.[A-Za-z0-9]+)*$", 1).cast("long")
 
 
 def read_fix_stream(spark: SparkSession, source: str, split: str = TRAIN,
