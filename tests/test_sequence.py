@@ -8,7 +8,7 @@ import pytest
 
 from drivescore.operators import recent, sequence, trajectory
 from drivescore.operators.sequence import rank_by_hash, time_bucket, with_previous
-from drivescore.operators.statistics import grouped_median
+from drivescore.operators.statistics import distinct_value_stats, grouped_median
 
 
 def _series(spark):
@@ -82,3 +82,19 @@ def test_more_fixes_are_dealt_to_more_tasks(spark, monkeypatch, capsys, job):
         "2.0D as LATITUDE", "3.0D as HEIGHT", "4.0D as SPEED", "id as upload_seq")
     job(fixes).explain()
     assert re.search(r"hashpartitioning\(.*_hour#\d+L?, 100\), REPARTITION_BY_NUM", capsys.readouterr().out)
+
+
+def test_distinct_values_of_more_fixes_are_dealt_to_more_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(sequence, "TASK_FIXES", 10)
+    fixes = spark.range(995).selectExpr(
+        "'train' as split", "id % 7 as TERMINALNO", "id * 60 as TIME", "id % 50 / 20D as LONGITUDE",
+        "2.0D as LATITUDE", "nullif(id % 3, 2) * 1D as HEIGHT", "4.0D as SPEED")
+    stats = distinct_value_stats(fixes)
+    stats.explain()
+    plan = capsys.readouterr().out
+    for part in ("_hour", "_bucket"):
+        assert re.search(rf"hashpartitioning\([^()]*{part}#\d+L?, 100\), REPARTITION_BY_NUM", plan)
+    rows = stats.select("lon_50", "lat_50", "heg_50", "heg_mean").distinct().collect()
+    assert len(rows) == 1
+    # Distinct heights are 0, 1 and a missing one, which counts as another 0.
+    assert rows[0][:3] == pytest.approx((1.225, 2.0, 0.0)) and rows[0][3] == pytest.approx(1 / 3)
